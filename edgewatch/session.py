@@ -37,3 +37,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/edgewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once to the shared checkpoint folder and read from there.
+
+    Used where a costly intermediate (dataset splits, fitted coefficients) feeds several later
+    steps; the copy lives in the cluster-wide folder, so it survives executor loss."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
