@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import batches as B
 from ..operators import firewall as W
 from ..operators import labels as L
+from ..operators import ratelimit as R
+from ..operators import slo as SLO
 from ..operators import traffic as T
 from ..operators.traffic import day_bounds
 from ..session import new_run_dir, read_table
@@ -153,3 +155,23 @@ def manifest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.manifest_documents(windows, B.log_manifest(windows, read_table(spark, data_dir, "log_objects")))
 
 
+
+
+def slo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """batch_windows, log_lines -> each window's traffic against the load-test objectives."""
+    return SLO.slo_report(requests_of(spark, data_dir), windows_of(spark, data_dir))
+
+
+def approx_slo_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_lines -> approximate p95/p99 latency per site and hour."""
+    return SLO.approx_slo_latency(requests_of(spark, data_dir))
+
+
+def ip_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_lines -> each client's peak five-minute count and first block time."""
+    return R.ip_rate_limit(requests_of(spark, data_dir))
+
+
+def attack_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label_intervals, log_lines -> top ten clients of each labelled attack interval."""
+    return R.attack_source_ips(requests_of(spark, data_dir), intervals_of(spark, data_dir))
