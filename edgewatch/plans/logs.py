@@ -12,7 +12,7 @@ from ..operators import ratelimit as R
 from ..operators import slo as SLO
 from ..operators import traffic as T
 from ..operators.traffic import day_bounds
-from ..session import new_run_dir, read_table
+from ..session import materialize, new_run_dir, read_table
 from ..sources import access_log as A
 from ..sources import sinks
 from ..sources.tables import (
@@ -27,6 +27,12 @@ def requests_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.access_log_requests(read_table(spark, data_dir, "log_lines"))
 
 
+def requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed requests written once to the shared folder, for jobs that read them more than once
+    (the grid's site list and the counts): the raw lines are parsed a single time."""
+    return materialize(requests_of(spark, data_dir))
+
+
 def access_log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """log_lines -> one request row per readable data line."""
     return requests_of(spark, data_dir)
@@ -57,7 +63,7 @@ def log_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_features(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> dense per-site, per-minute features over ``day``."""
-    return T.minute_features(requests_of(spark, data_dir), day)
+    return T.minute_features(requests_once(spark, data_dir), day)
 
 
 def minute_uri_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +73,12 @@ def minute_uri_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_uri_entropy(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> path entropy per site-minute of ``day``."""
-    return T.minute_uri_entropy(requests_of(spark, data_dir), day)
+    return T.minute_uri_entropy(requests_once(spark, data_dir), day)
 
 
 def approx_minute_unique_ips(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> estimated distinct clients per site-minute of ``day``."""
-    return T.approx_minute_unique_ips(requests_of(spark, data_dir), day)
+    return T.approx_minute_unique_ips(requests_once(spark, data_dir), day)
 
 
 def label_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +151,7 @@ def waf_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_feature_table(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines, waf_events -> the seven serving features per site-minute of ``day``."""
-    reqs = requests_of(spark, data_dir)
+    reqs = requests_once(spark, data_dir)
     waf = W.waf_minute_features(read_table(spark, data_dir, "waf_events"))
     return T.serving_feature_table(T.minute_features(reqs, day), T.minute_uri_entropy(reqs, day), waf)
 

@@ -82,9 +82,8 @@ def compute_once(df: DataFrame, *cols) -> DataFrame:
 def parsed_lines(log_lines: DataFrame) -> DataFrame:
     """Every data line (not empty, not '#') with its fields resolved and an outcome:
     ``ok`` (a request), ``too_few_fields`` or ``bad_time``."""
-    decoded = decoded_lines(spread(log_lines))
-    data = decoded.where((F.col("text") != "") & ~F.col("text").startswith("#"))
-    sections = header_sections(decoded)
+    data = decoded_lines(spread(log_lines)).where((F.col("text") != "") & ~F.col("text").startswith("#"))
+    sections = header_sections(decoded_lines(log_lines))
     d, s = data.alias("d"), sections.alias("s")
     joined = d.join(
         s,
