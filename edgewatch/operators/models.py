@@ -175,7 +175,7 @@ def forest_estimator(num_trees: int = 300, max_depth: int = 30, seed: int = 42,
     depth as deep as Spark allows."""
     return RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt",
-        maxBins=256, minInstancesPerNode=1, weightCol="weight", labelCol="label",
+        maxBins=64, maxMemoryInMB=64, minInstancesPerNode=1, weightCol="weight", labelCol="label",
         featuresCol=features_col, probabilityCol="probability", rawPredictionCol="raw",
         predictionCol="prediction",
     )
@@ -186,9 +186,10 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300, seed: int = 42,
-                parallel: int = 8) -> dict[int, RandomForestClassificationModel]:
+                parallel: int = 4) -> dict[int, RandomForestClassificationModel]:
     """One Spark ML forest per experiment. Each fit is a distributed Spark job over that
-    experiment's rows; fits for different experiments are submitted concurrently."""
+    experiment's rows; up to ``parallel`` fits run concurrently, each with a small node-statistics
+    buffer so concurrent fits stay within the driver's memory."""
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
     data = data.withColumn("label", F.col("label").cast("double")).persist()
     ids = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
