@@ -109,3 +109,11 @@ def split_stats(store: DataFrame, dataset: DataFrame) -> DataFrame:
         "experiment_id", "split",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "n_label0", "n_label1")],
     )
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, duplicates kept; a column missing from a batch is null."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

@@ -33,6 +33,21 @@ def is_static(uri: Column) -> Column:
     return F.coalesce(ends | starts, F.lit(False))
 
 
+def tag_static_assets(requests: DataFrame) -> DataFrame:
+    """Add ``static_asset``: whether each request fetches a static asset."""
+    return requests.withColumn("static_asset", is_static(F.col("cs_uri_stem")))
+
+
+def static_asset_minutes(requests: DataFrame) -> DataFrame:
+    """Per site and minute with requests: static-asset and other requests. Floods hit dynamic
+    pages; a flash crowd also pulls the page's assets, so the split helps tell them apart."""
+    tagged = tag_static_assets(requests)
+    return tagged.groupBy("site_id", "ts_min_utc").agg(
+        F.count_if(F.col("static_asset")).alias("n_static"),
+        F.count_if(~F.col("static_asset")).alias("n_dynamic"),
+    )
+
+
 def latency_ms(time_taken: Column) -> Column:
     """1000 x time-taken seconds, when it is a plain decimal number; else null."""
     return F.when(time_taken.rlike("^[0-9]+(\\.[0-9]+)?\\z"), time_taken.try_cast("double") * 1000.0)

@@ -181,3 +181,8 @@ def ip_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """label_intervals, log_lines -> top ten clients of each labelled attack interval."""
     return R.attack_source_ips(requests_of(spark, data_dir), intervals_of(spark, data_dir))
+
+
+def static_asset_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_lines -> static-asset and other requests per site and minute (all parsed requests)."""
+    return SLO.static_asset_minutes(requests_of(spark, data_dir))

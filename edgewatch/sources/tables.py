@@ -60,3 +60,14 @@ def rejected_windows(windows: DataFrame) -> DataFrame:
         F.when(F.col("start_ts").isNull() | F.col("end_ts").isNull(), "unreadable_bound")
         .otherwise("start_after_end").alias("reason"),
     )
+
+
+def load_table(spark, path: str, schema=None) -> DataFrame:
+    """Load a table from any Hadoop URI: CSV with a header when the path ends in '.csv' (any case),
+    Parquet otherwise. CSV columns are read as text unless a schema is given."""
+    if path.lower().endswith(".csv"):
+        reader = spark.read.option("header", True)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.csv(path)
+    return spark.read.parquet(path)

@@ -65,14 +65,19 @@ def request_stream(spark: SparkSession, out: str) -> DataFrame:
     return folder_stream(spark, f"{out}/requests", REQUEST_SCHEMA + ", batch string").drop("batch")
 
 
-def minute_feature_stream(requests: DataFrame) -> DataFrame:
-    """Per site and one-minute window: requests, exact distinct clients, 4xx and 5xx counts."""
+def minute_feature_stream(requests: DataFrame, exact: bool = True, rsd: float = 0.02) -> DataFrame:
+    """Per site and one-minute window: requests, distinct clients, 4xx and 5xx counts.
+
+    ``exact`` keeps each open window's client set in state, which grows with a flood's distinct
+    clients; ``exact=False`` keeps a fixed-size HyperLogLog sketch per window instead."""
+    client = F.when(present(F.col("c_ip")), F.col("c_ip"))
+    distinct = F.size(F.collect_set(client)) if exact else F.approx_count_distinct(client, rsd)
     agg = (
         requests.withWatermark("ts", LATENESS)
         .groupBy("site_id", F.window("ts", "1 minute"))
         .agg(
             F.count(F.lit(1)).alias("rps"),
-            F.size(F.collect_set(F.when(present(F.col("c_ip")), F.col("c_ip")))).alias("cf_uniq_ip"),
+            distinct.alias("cf_uniq_ip"),
             F.count_if(is_4xx(F.col("sc_status"))).alias("cnt_4xx"),
             F.count_if(is_5xx(F.col("sc_status"))).alias("cnt_5xx"),
         )

@@ -104,3 +104,15 @@ def test_interval_label_tests_the_minute_start(spark):
     lo, hi = F.lit(dt.datetime(2026, 3, 2, 10, 0)), F.lit(dt.datetime(2026, 3, 2, 10, 3))
     got = sorted((r.ts_min_utc.minute, r.label) for r in L.interval_label(grid, iv, lo, hi).collect())
     assert got == [(0, 0), (1, 1), (2, 1), (3, 0)]
+
+
+def test_union_batches_and_csv_loading(spark, tmp_path):
+    from edgewatch.sources.tables import load_table
+
+    a = spark.createDataFrame([(1, "x")], "rps bigint, s string")
+    b = spark.createDataFrame([(2,)], "rps bigint")
+    u = D.union_batches(a, b, a)
+    assert sorted((r.rps, r.s) for r in u.collect()) == [(1, "x"), (1, "x"), (2, None)]
+    path = str(tmp_path / "METRICS.CSV")
+    a.coalesce(1).write.option("header", True).csv(path)
+    assert load_table(spark, path).columns == ["rps", "s"]

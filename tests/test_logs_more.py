@@ -184,3 +184,16 @@ def test_waf_minute_features_and_redaction(spark, case):
         for h in (r.http_request.headers or []) if r.http_request else []:
             if h.name.lower() in ("authorization", "cookie"):
                 assert h.value == "REDACTED"
+
+
+def test_static_asset_minutes(spark, case):
+    data_dir, reqs = case
+    suffix = re.compile(r".*\.(css|js|png|jpg|jpeg|gif|ico|svg|webp|woff|woff2)$", re.I | re.S)
+    exp = defaultdict(lambda: [0, 0])
+    for v in reqs.values():
+        u = v["uri"]
+        static = bool(u) and (bool(suffix.match(u)) or u.startswith(("/assets", "/static")))
+        exp[(v["site_id"], v["ts"].replace(second=0))][0 if static else 1] += 1
+    got = {(r.site_id, naive(r.ts_min_utc)): [r.n_static, r.n_dynamic]
+           for r in logs.static_asset_minutes(spark, data_dir).collect()}
+    assert got == dict(exp)
