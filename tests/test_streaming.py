@@ -82,3 +82,44 @@ def test_waf_log_delivery_layout_and_redaction(spark, sf001):
     assert n_bad == src.count() - good.count()
     first = next(iter(gzip.open(errors[0], "rt"))) if errors else "{}"
     assert isinstance(json.loads(first), dict)
+
+
+def test_stream_rate_alarms_are_the_minutes_over_the_limit(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    limit = 30
+    alarms = {(r.site_id, naive(r.ts_min_utc)): r.rps
+              for r in SL.stream_rate_alarms(spark, sf001, out, limit=limit).collect()}
+    minutes = spark.read.parquet(f"{out}/minutes").where(F.col("rps") > limit)
+    assert alarms == {(r.site_id, naive(r.ts_min_utc)): r.rps for r in minutes.collect()}
+    assert alarms and all(n > limit for n in alarms.values())
+    again = SL.stream_rate_alarms(spark, sf001, out, limit=limit)
+    assert again.count() == len(alarms)
+
+
+def test_approximate_minute_stream_stays_within_bounds(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SL.parse_stream(spark, sf001, out)
+    SL.close_requests(spark, out)
+    approx = SL.minute_feature_stream(SL.request_stream(spark, out), exact=False)
+    SL.run_sink(approx, f"{out}/approx", f"{out}/_ck/approx")
+    exact = SL.minute_feature_stream(SL.request_stream(spark, out), exact=True)
+    SL.run_sink(exact, f"{out}/exact", f"{out}/_ck/exact")
+    a = {(r.site_id, r.ts_min_utc): r.cf_uniq_ip for r in spark.read.parquet(f"{out}/approx").collect()}
+    e = {(r.site_id, r.ts_min_utc): r.cf_uniq_ip for r in spark.read.parquet(f"{out}/exact").collect()}
+    assert a.keys() == e.keys()
+    assert all(abs(a[k] - e[k]) <= max(0.15 * e[k], 3) for k in e)
+
+
+def test_stream_decisions_equal_batch_scoring(spark, sf001):
+    from edgewatch.operators.store import STORE_COLUMNS
+    from edgewatch.plans.training import SERVING_MODEL_FEATURES, serving_model
+    from edgewatch.streaming import decisions as SD
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model = serving_model(spark, sf001, num_trees=20)
+    model.write().overwrite().save(f"{out}/model")
+    streamed = SD.stream_decisions(spark, sf001, out, f"{out}/model", SERVING_MODEL_FEATURES)
+    batch = SD.decision_stream(spark.read.parquet(f"{sf001}/feature_store.parquet").select(*STORE_COLUMNS),
+                               model, SERVING_MODEL_FEATURES)
+    cols = ["batch_key", "site_id", "ts_min_utc", F.round("p_attack", 12).alias("p"), "decision"]
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
