@@ -125,7 +125,7 @@ def log_batch_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sinks.write_table(rejected_windows(windows), f"{out}/rejected")
     batches = B.log_batch_build(requests_of(spark, data_dir), windows, manifest, intervals_of(spark, data_dir))
     sinks.publish_batches(batches, f"{out}/batches")
-    written = spark.read.parquet(f"{out}/batches")
+    written = spark.read.schema(batches.schema).parquet(f"{out}/batches")
     return written.select(*batches.columns)
 
 

@@ -331,6 +331,157 @@ SELECT request_id, source_id, delivered_at, CASE WHEN event_ms IS NULL THEN 'no_
 FROM waf_events WHERE event_ms IS NULL OR http_request IS NULL
 """
 
+_STORE_COLS = ("batch_key, experiment_id, site_id, scenario, ts_min_utc, rps, cf_uniq_ip, cnt_4xx, cnt_5xx, "
+               "cf_rows, uri_entropy, waf_uniq_ip, waf_geo_entropy, label, batch_start_iso, batch_end_iso")
+
+_SPLITS = f"""
+tail AS (
+  SELECT {_STORE_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, scenario ORDER BY ts_min_utc DESC) AS r
+    FROM feature_store WHERE (scenario = 'B' AND label = 1) OR (scenario = 'A' AND label = 0)
+  ) WHERE r <= 4
+),
+x AS (SELECT {_STORE_COLS} FROM feature_store WHERE scenario IN ('A', 'B')),
+has AS (SELECT DISTINCT experiment_id, scenario FROM tail),
+pool AS (
+  SELECT {_STORE_COLS} FROM (
+    SELECT * FROM x WHERE (experiment_id, scenario) IN (SELECT (experiment_id, scenario) FROM has)
+    UNION ALL SELECT * FROM tail
+  ) GROUP BY ALL HAVING count(*) = 1
+  UNION ALL
+  SELECT * FROM x WHERE (experiment_id, scenario) NOT IN (SELECT (experiment_id, scenario) FROM has)
+),
+splits AS (
+  SELECT 'TRAIN' AS split, * FROM pool
+  UNION ALL SELECT 'VAL', * FROM tail
+  UNION ALL SELECT 'TEST', {_STORE_COLS} FROM feature_store WHERE scenario = 'C'
+)"""
+
+TRAIN_POOL_SQL = f"""
+WITH {_SPLITS}
+SELECT * FROM pool
+"""
+
+TRAINING_DATASET_BUILD_SQL = f"""
+WITH {_SPLITS}
+SELECT * FROM splits
+"""
+
+SPLIT_STATS_SQL = f"""
+WITH {_SPLITS},
+r AS (
+  SELECT experiment_id, 'ALL' AS split, label FROM feature_store WHERE scenario IN ('A', 'B', 'C')
+  UNION ALL SELECT experiment_id, split, label FROM splits
+),
+g AS (SELECT DISTINCT experiment_id, s.split FROM feature_store,
+      (VALUES ('ALL'), ('TRAIN'), ('VAL'), ('TEST')) s(split))
+SELECT g.experiment_id, g.split,
+  count(r.label)::BIGINT AS rows,
+  count(r.label) FILTER (WHERE r.label = 0)::BIGINT AS n_label0,
+  count(r.label) FILTER (WHERE r.label = 1)::BIGINT AS n_label1
+FROM g LEFT JOIN r ON r.experiment_id = g.experiment_id AND r.split = g.split
+GROUP BY g.experiment_id, g.split
+"""
+
+_REPORT = f"""
+WITH {_SPLITS},
+s AS (
+  SELECT experiment_id, split, label, (cnt_4xx + cnt_5xx + 1)::DOUBLE / (rps + 2)::DOUBLE AS score
+  FROM splits WHERE split IN ('VAL', 'TEST')
+),
+p AS (
+  SELECT experiment_id, split, score,
+    count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM s GROUP BY ALL
+),
+pts AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+    sum(pos) OVER (PARTITION BY experiment_id, split) AS n_pos,
+    sum(neg) OVER (PARTITION BY experiment_id, split) AS n_neg
+  FROM p WINDOW w AS (PARTITION BY experiment_id, split ORDER BY score DESC
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+auc AS (
+  SELECT experiment_id, split,
+    coalesce(sum(CASE WHEN n_pos = 0 THEN 0.0 ELSE pos / n_pos END * (tp / (tp + fp))), 0.0) AS pr_auc,
+    CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
+      THEN sum(neg * (tp - pos + pos / 2.0)) / (max(n_pos) * max(n_neg)) END AS roc_auc
+  FROM pts GROUP BY ALL
+)"""
+
+_TUNED = """
+f AS (
+  SELECT experiment_id, score, n_pos, n_neg,
+    2 * (tp / (tp + fp)) * (CASE WHEN n_pos = 0 THEN 0.0 ELSE tp / n_pos END)
+      / ((tp / (tp + fp)) + (CASE WHEN n_pos = 0 THEN 0.0 ELSE tp / n_pos END) + 1e-12) AS f1
+  FROM pts WHERE split = 'VAL'
+),
+thr AS (
+  SELECT experiment_id, CASE WHEN n_pos > 0 AND n_neg > 0 THEN score ELSE 0.5 END AS threshold FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY f1 DESC, score ASC) AS r FROM f
+  ) WHERE r = 1
+)"""
+
+_AT_THRESHOLD = """
+c AS (
+  SELECT s.experiment_id, s.split, t.threshold,
+    count(*) FILTER (WHERE score >= threshold AND label = 1) AS tp,
+    count(*) FILTER (WHERE score >= threshold AND label <> 1) AS fp,
+    count(*) FILTER (WHERE score < threshold AND label = 1) AS fn,
+    count(*) FILTER (WHERE score < threshold AND label <> 1) AS tn
+  FROM s JOIN thr t USING (experiment_id) GROUP BY ALL
+),
+m AS (
+  SELECT *,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+    (tp + tn) / (tp + fp + fn + tn) AS accuracy
+  FROM c
+)"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+{_REPORT},
+{_TUNED},
+{_AT_THRESHOLD}
+SELECT m.experiment_id, m.split, threshold, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+  accuracy, pr_auc, roc_auc
+FROM m JOIN auc USING (experiment_id, split)
+"""
+
+FIXED_THRESHOLD_REPORT_SQL = f"""
+{_REPORT},
+thr AS (SELECT DISTINCT experiment_id, 0.343 AS threshold FROM s),
+{_AT_THRESHOLD}
+SELECT m.experiment_id, m.split, threshold, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+  accuracy, pr_auc, roc_auc,
+  CASE WHEN m.split = 'TEST' THEN tp::BIGINT END AS tp, CASE WHEN m.split = 'TEST' THEN fp::BIGINT END AS fp,
+  CASE WHEN m.split = 'TEST' THEN fn::BIGINT END AS fn, CASE WHEN m.split = 'TEST' THEN tn::BIGINT END AS tn,
+  CASE WHEN m.split = 'TEST' THEN fp / greatest(tn + fp, 1) END AS fp_rate,
+  CASE WHEN m.split = 'TEST' THEN tn / greatest(tn + fp, 1) END AS specificity
+FROM m JOIN auc USING (experiment_id, split)
+"""
+
+ZSCORE_STANDARDIZE_SQL = f"""
+WITH {_SPLITS},
+t AS (SELECT experiment_id, rps::DOUBLE AS rps, cf_uniq_ip::DOUBLE AS cf_uniq_ip, cnt_4xx::DOUBLE AS cnt_4xx,
+             cnt_5xx::DOUBLE AS cnt_5xx, coalesce(cf_rows, rps)::DOUBLE AS cf_rows FROM splits WHERE split = 'TRAIN'),
+u AS (UNPIVOT t ON rps, cf_uniq_ip, cnt_4xx, cnt_5xx, cf_rows INTO NAME feature VALUE x)
+SELECT experiment_id, feature, avg(x) AS mean,
+  CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS sd
+FROM u GROUP BY ALL
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_SPLITS},
+t AS (SELECT experiment_id, label FROM splits WHERE split = 'TRAIN')
+SELECT experiment_id, label, (SELECT count(*) FROM t u WHERE u.experiment_id = c.experiment_id)::BIGINT AS n,
+  count(*)::BIGINT AS n_class,
+  (SELECT count(*) FROM t u WHERE u.experiment_id = c.experiment_id) / (2.0 * count(*)) AS weight
+FROM t c GROUP BY experiment_id, label
+"""
+
 REFERENCE_SQL = {
     "rate_alarm": RATE_ALARM_SQL,
     "decision_tiers": DECISION_TIERS_SQL,
@@ -361,4 +512,11 @@ REFERENCE_SQL = {
     "label_intervals_parse": LABEL_INTERVALS_PARSE_SQL,
     "batch_interval_overlap": BATCH_INTERVAL_OVERLAP_SQL,
     "waf_bad_records": WAF_BAD_RECORDS_SQL,
+    "train_pool": TRAIN_POOL_SQL,
+    "training_dataset_build": TRAINING_DATASET_BUILD_SQL,
+    "split_stats": SPLIT_STATS_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "fixed_threshold_report": FIXED_THRESHOLD_REPORT_SQL,
+    "zscore_standardize": ZSCORE_STANDARDIZE_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
 }

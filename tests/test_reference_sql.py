@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from edgewatch.plans import logs, store
+from edgewatch.plans import logs, store, training
 from edgewatch.plans.store_sql import REFERENCE_SQL
 
 from .compare import assert_same
@@ -12,6 +12,8 @@ JOBS = {
     "label_intervals_parse": logs.label_intervals,
     "batch_interval_overlap": logs.batch_interval_overlap,
     "waf_bad_records": logs.waf_bad_records,
+    "zscore_standardize": training.zscore_standardize,
+    "class_weights": training.class_weights,
 }
 for _name in REFERENCE_SQL:
     JOBS.setdefault(_name, getattr(store, _name, None))
