@@ -215,11 +215,16 @@ def threshold_grid(scored: DataFrame, keys: Sequence[str], points: int = 99, fir
     )
 
 
+def _alarm_minutes(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Distinct alarmed minutes per group (copies combined before any shuffle)."""
+    return scored.where(F.col("score") >= threshold).select(*keys, "ts_min_utc").distinct()
+
+
 def detection_delay_open(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Whole minutes (truncated) from the first label-1 minute to the first alarm at or after it,
     with no end bound; groups without a label-1 row give no row."""
     start = scored.where(F.col("label") == 1).groupBy(*keys).agg(F.min("ts_min_utc").alias("attack_start"))
-    alarms = scored.where(F.col("score") >= threshold).select(*keys, "ts_min_utc")
+    alarms = _alarm_minutes(scored, keys, threshold)
     after = F.when(F.col("ts_min_utc") >= F.col("attack_start"), F.col("ts_min_utc"))
     first = start.join(alarms, list(keys), "left").groupBy(*keys, "attack_start").agg(
         F.min(after).alias("first_alarm")
@@ -234,7 +239,7 @@ def detection_delay_bounded(scored: DataFrame, keys: Sequence[str], threshold: f
     span = scored.where(F.col("label") == 1).groupBy(*keys).agg(
         F.min("ts_min_utc").alias("attack_start"), F.max("ts_min_utc").alias("attack_end")
     )
-    alarms = scored.where(F.col("score") >= threshold).select(*keys, "ts_min_utc")
+    alarms = _alarm_minutes(scored, keys, threshold)
     inside = F.col("ts_min_utc").between(F.col("attack_start"), F.col("attack_end"))
     first = span.join(alarms, list(keys), "left").groupBy(*keys, "attack_start", "attack_end").agg(
         F.min(F.when(inside, F.col("ts_min_utc"))).alias("first_alarm")

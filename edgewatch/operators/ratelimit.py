@@ -37,9 +37,12 @@ def attack_source_ips(requests: DataFrame, intervals: DataFrame, top: int = 10)
     (ties by client text). Counted per client first; the top-k runs on those counts."""
     iv = intervals.where((F.col("label") == 1) & (F.col("start_utc") <= F.col("end_utc"))).select(
         "site_id", "start_utc", "end_utc").distinct()
-    r = requests.where(present(F.col("c_ip"))).select("site_id", "ts", "c_ip")
+    # Requests per (site, client, second) first: a flooding client collapses map-side before the
+    # range join with the intervals.
+    r = requests.where(present(F.col("c_ip"))).groupBy("site_id", "c_ip", "ts").agg(
+        F.count(F.lit(1)).alias("_k"))
     j = iv.join(r, (r.site_id == iv.site_id) & r.ts.between(iv.start_utc, iv.end_utc)).drop(r.site_id)
-    counts = j.groupBy("site_id", "start_utc", "end_utc", "c_ip").agg(F.count(F.lit(1)).alias("n"))
+    counts = j.groupBy("site_id", "start_utc", "end_utc", "c_ip").agg(F.sum("_k").alias("n"))
     order = Window.partitionBy("site_id", "start_utc", "end_utc").orderBy(F.desc("n"), "c_ip")
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "site_id", "start_utc", "end_utc", F.col("rank").cast("int"), "c_ip", "n")

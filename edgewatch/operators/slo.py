@@ -64,15 +64,20 @@ def slo_report(requests: DataFrame, windows: DataFrame) -> DataFrame:
     kinds = F.create_map(*[F.lit(x) for kv in KIND_OF_SCENARIO.items() for x in kv])
     w = windows.where(F.col("start_ts") <= F.col("end_ts")).select(
         "batch_id", "site_id", "start_ts", "end_ts", kinds[F.col("scenario")].alias("kind"))
-    r = requests.select("site_id", "ts", "sc_status", "cs_uri_stem", latency_ms(F.col("time_taken")).alias("ms"))
+    # Identical (site, second, outcome, asset kind, latency) requests are counted first, so a
+    # flood collapses map-side; percentiles then weigh each distinct value by its count.
+    r = requests.groupBy(
+        "site_id", "ts", failed(F.col("sc_status")).alias("_failed"),
+        is_static(F.col("cs_uri_stem")).alias("_static"), latency_ms(F.col("time_taken")).alias("ms"),
+    ).agg(F.count(F.lit(1)).alias("_k"))
     j = w.join(r, (r.site_id == w.site_id) & r.ts.between(w.start_ts, w.end_ts), "left").drop(r.site_id)
-    has = F.col("ts").isNotNull()
+    k = F.coalesce(F.col("_k"), F.lit(0))
     agg = j.groupBy("batch_id", "kind").agg(
-        F.count_if(has).alias("requests"),
-        F.count_if(has & failed(F.col("sc_status"))).alias("_failed"),
-        F.percentile(F.col("ms"), 0.95).alias("p95_ms"),
-        F.percentile(F.col("ms"), 0.99).alias("p99_ms"),
-        F.percentile(F.when(is_static(F.col("cs_uri_stem")), F.col("ms")), 0.95).alias("static_p95_ms"),
+        F.sum(k).alias("requests"),
+        F.sum(F.when(F.col("_failed"), k).otherwise(0)).alias("_failed"),
+        F.percentile(F.col("ms"), F.lit(0.95), k).alias("p95_ms"),
+        F.percentile(F.col("ms"), F.lit(0.99), k).alias("p99_ms"),
+        F.percentile(F.when(F.col("_static"), F.col("ms")), F.lit(0.95), k).alias("static_p95_ms"),
     )
     rate = F.when(F.col("requests") > 0, F.col("_failed") / F.col("requests")).otherwise(0.0)
     ok = (F.coalesce(F.col("p95_ms") < P95_LIMIT_MS, F.lit(True))

@@ -8,6 +8,8 @@ window ever spans a whole experiment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +37,27 @@ def timeline_segments(store: DataFrame) -> DataFrame:
     )
 
 
-def global_timeline(store: DataFrame, extra=()) -> DataFrame:
-    """Every row with its 1-based ``minute_global`` position on its experiment's timeline."""
+def global_timeline(store: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every row with its 1-based ``minute_global`` position on its experiment's timeline.
+
+    Identical rows are counted first (combined map-side), positions are assigned to the distinct
+    rows of each segment by a running sum, and each distinct row is expanded to its consecutive
+    positions. A batch made mostly of copies of one row therefore never sorts those copies in
+    one task; the window only sees distinct minutes."""
+    cols = ["experiment_id", "scenario", "batch_key", "ts_min_utc", "rps", "label", *extra]
+    distinct = store.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     seg = timeline_segments(store).select("experiment_id", "scenario", "offset")
-    within = Window.partitionBy("experiment_id", "scenario").orderBy("ts_min_utc", "batch_key")
-    numbered = store.withColumn("_r", F.row_number().over(within)).join(
-        seg, ["experiment_id", "scenario"]
+    before = (
+        Window.partitionBy("experiment_id", "scenario")
+        .orderBy("ts_min_utc", "batch_key", "rps", "label", *extra)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return numbered.select(
+    placed = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(
+        seg, ["experiment_id", "scenario"])
+    first = (F.col("offset") + F.col("_before") + 1).cast("bigint")
+    return placed.select(
         "experiment_id",
-        (F.col("offset") + F.col("_r")).cast("bigint").alias("minute_global"),
+        F.explode(F.sequence(first, first + F.col("_n") - 1)).alias("minute_global"),
         "scenario", "batch_key", "ts_min_utc", "rps", "label", *extra,
     )
 
@@ -52,7 +65,7 @@ def global_timeline(store: DataFrame, extra=()) -> DataFrame:
 def alarm_points(store: DataFrame, threshold: float, limit: int) -> DataFrame:
     """Where on the timeline each detector alarms: 'score' (error score >= threshold) and 'rate'
     (requests > limit), with the request rate there."""
-    timeline = global_timeline(store, extra=[error_score().alias("score")])
+    timeline = global_timeline(store.withColumn("score", error_score()), extra=["score"])
     detectors = F.array(
         F.struct(F.lit("score").alias("detector"), (F.col("score") >= threshold).alias("alarm")),
         F.struct(F.lit("rate").alias("detector"), (F.col("rps") > limit).alias("alarm")),
