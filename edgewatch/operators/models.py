@@ -181,6 +181,13 @@ def forest_estimator(num_trees: int = 300, max_depth: int = 30, seed: int = 42,
     )
 
 
+def binary_label() -> Column:
+    """The 0/1 label as a double tagged as a two-class nominal column, so Spark ML need not scan
+    the data to count classes before each fit."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+    return F.col("label").cast("double").alias("label", metadata=meta)
+
+
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(model_inputs(df, features))
 
@@ -191,7 +198,7 @@ def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300,
     experiment's rows; up to ``parallel`` fits run concurrently, each with a small node-statistics
     buffer so concurrent fits stay within the driver's memory."""
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
-    data = data.withColumn("label", F.col("label").cast("double")).persist()
+    data = data.withColumn("label", binary_label()).persist()
     ids = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
 
     def one(eid: int):
