@@ -72,3 +72,66 @@ def test_zscore_and_weights(spark, sf001, train_pdf):
         for label, n_class in g["label"].value_counts().items():
             row = w[(w.experiment_id == eid) & (w.label == label)].iloc[0]
             assert row["weight"] == pytest.approx(len(g) / (2 * n_class))
+
+
+def _linspace_best(scores, labels):
+    lo, hi = scores.min(), scores.max()
+    if lo == hi:
+        return lo, 0.0
+    step = (hi - lo) / 1000
+    best = (-1.0, None)
+    for k in range(1001):
+        t = hi if k == 1000 else k * step + lo
+        pred = scores >= t
+        tp = np.sum(pred & (labels == 1))
+        fp = np.sum(pred & (labels != 1))
+        fn = np.sum(~pred & (labels == 1))
+        d = 2 * tp + fp + fn
+        f1 = 2 * tp / d if d else 0.0
+        if f1 > best[0]:
+            best = (f1, t)
+    return best[1], best[0]
+
+
+def test_grid_select_and_baseline_report(spark, sf001, tmp_path):
+    ds = D.training_dataset(spark.read.parquet(f"{sf001}/feature_store.parquet"))
+    pdf = M.model_inputs(ds).toPandas()
+    coefs = training.lr_standardized_fit(spark, sf001).toPandas()
+    chosen = {r.experiment_id: r for r in training.lr_grid_select(spark, sf001).collect()}
+    report = {(r.experiment_id, r.split): r
+              for r in training.lr_baseline_train(spark, sf001, out_dir=str(tmp_path / "lr")).collect()}
+    for eid, g in pdf.groupby("experiment_id"):
+        train, val, test = (g[g.split == s] for s in ("TRAIN", "VAL", "TEST"))
+        x = train[M.MODEL_FEATURES].to_numpy(float)
+        mu, sd = x.mean(axis=0), x.std(axis=0)
+        sd[sd == 0] = 1.0
+
+        def score(rows, c):
+            w = coefs[(coefs.experiment_id == eid) & (coefs.c == c)].set_index("term")["coef"]
+            z = (rows[M.MODEL_FEATURES].to_numpy(float) - mu) / sd
+            return 1 / (1 + np.exp(-(z @ np.array([w[f] for f in M.MODEL_FEATURES]) + w["intercept"])))
+
+        yv = val["label"].to_numpy()
+        tuned = [(c, *_linspace_best(score(val, c), yv)) for c in M.LR_STRENGTHS]
+        best_f1 = max(f for _, _, f in tuned)
+        c, t, f = next(x for x in tuned if x[2] == best_f1)
+        got = chosen[eid]
+        assert got.c == c
+        assert got.threshold == pytest.approx(t, rel=1e-9, abs=1e-12)
+        assert got.val_f1 == pytest.approx(f)
+        sv = score(val, c) >= t
+        tp, fp, fn = np.sum(sv & (yv == 1)), np.sum(sv & (yv != 1)), np.sum(~sv & (yv == 1))
+        r = report[(eid, "VAL")]
+        assert r.precision == pytest.approx(tp / (tp + fp) if tp + fp else 0.0)
+        assert r.recall == pytest.approx(tp / (tp + fn) if tp + fn else 0.0)
+        ts = val["ts_min_utc"].to_numpy()
+        if (yv == 1).any():
+            start = ts[yv == 1].min()
+            hits = ts[sv & (ts >= start)]
+            exp_delay = None if len(hits) == 0 else int((hits.min() - start) / np.timedelta64(60, "s"))
+            assert r.delay_min == exp_delay
+        st = score(test, c) >= t
+        yt = test["label"].to_numpy()
+        rt = report[(eid, "TEST")]
+        assert (rt.tp, rt.fp, rt.fn, rt.tn) == (np.sum(st & (yt == 1)), np.sum(st & (yt != 1)),
+                                                 np.sum(~st & (yt == 1)), np.sum(~st & (yt != 1)))
