@@ -38,18 +38,28 @@ def waf_log_delivery(spark: SparkSession, data_dir: str, out: str, once: bool =
 
 def waf_feature_stream(records: DataFrame) -> DataFrame:
     """Per site and one-minute window: distinct client IPs and country entropy (bits), each
-    request_id counted once within the lateness bound."""
+    request_id counted once within the lateness bound.
+
+    Two chained windowed aggregations: records are first counted per (site, window, country,
+    client), so a flood from few clients collapses at once; the second level then holds one
+    (country, count) pair per distinct client of the minute, never one entry per record."""
     good = records.where(~is_bad_record()).withColumn("ts", F.timestamp_millis(F.col("event_ms")))
     deduped = good.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-    agg = deduped.groupBy("source_id", F.window("ts", "1 minute")).agg(
-        F.size(F.collect_set(F.when(present(F.col("http_request.client_ip")), F.col("http_request.client_ip"))))
-        .alias("waf_uniq_ip"),
-        F.collect_list(F.col("http_request.country")).alias("_countries"),
+    pairs = deduped.groupBy(
+        "source_id", F.window("ts", "1 minute"),
+        F.col("http_request.country").alias("country"), F.col("http_request.client_ip").alias("client_ip"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    agg = pairs.groupBy("source_id", "window").agg(
+        F.size(F.collect_set(F.when(present(F.col("client_ip")), F.col("client_ip")))).alias("waf_uniq_ip"),
+        F.collect_list(F.when(F.col("country").isNotNull(), F.struct("country", "n"))).alias("_cn"),
+    )
+    total = F.aggregate("_cn", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).cast("double")
+    per_country = F.transform(
+        F.array_distinct(F.transform("_cn", lambda x: x["country"])),
+        lambda c: F.aggregate(F.filter("_cn", lambda x: x["country"] == c), F.lit(0).cast("bigint"),
+                              lambda acc, x: acc + x["n"]).cast("double"),
     )
-    total = F.size("_countries").cast("double")
-    counts = F.transform(F.array_distinct("_countries"),
-                         lambda c: F.size(F.filter("_countries", lambda x: x == c)).cast("double"))
-    entropy = F.aggregate(counts, F.lit(0.0), lambda acc, n: acc - (n / total) * F.log2(n / total))
+    entropy = F.aggregate(per_country, F.lit(0.0), lambda acc, n: acc - (n / total) * F.log2(n / total))
     return agg.select(
         "source_id", F.col("window.start").alias("ts_min_utc"),
         F.col("waf_uniq_ip").cast("bigint"),

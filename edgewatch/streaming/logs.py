@@ -68,20 +68,30 @@ def request_stream(spark: SparkSession, out: str) -> DataFrame:
 def minute_feature_stream(requests: DataFrame, exact: bool = True, rsd: float = 0.02) -> DataFrame:
     """Per site and one-minute window: requests, distinct clients, 4xx and 5xx counts.
 
-    ``exact`` keeps each open window's client set in state, which grows with a flood's distinct
-    clients; ``exact=False`` keeps a fixed-size HyperLogLog sketch per window instead."""
-    client = F.when(present(F.col("c_ip")), F.col("c_ip"))
-    distinct = F.size(F.collect_set(client)) if exact else F.approx_count_distinct(client, rsd)
-    agg = (
-        requests.withWatermark("ts", LATENESS)
-        .groupBy("site_id", F.window("ts", "1 minute"))
-        .agg(
+    Exact mode chains two windowed aggregations: per (site, window, client) first, then per
+    window, where each distinct client is one row -- so no state row ever holds a minute's whole
+    client set, and a flooding client is one counter. ``exact=False`` keeps one fixed-size
+    HyperLogLog sketch per window instead of the per-client rows."""
+    timed = requests.withWatermark("ts", LATENESS)
+    if exact:
+        per_client = timed.groupBy("site_id", F.window("ts", "1 minute"), "c_ip").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(is_4xx(F.col("sc_status"))).alias("n4"),
+            F.count_if(is_5xx(F.col("sc_status"))).alias("n5"),
+        )
+        agg = per_client.groupBy("site_id", "window").agg(
+            F.sum("n").alias("rps"),
+            F.count_if(present(F.col("c_ip"))).alias("cf_uniq_ip"),
+            F.sum("n4").alias("cnt_4xx"),
+            F.sum("n5").alias("cnt_5xx"),
+        )
+    else:
+        agg = timed.groupBy("site_id", F.window("ts", "1 minute")).agg(
             F.count(F.lit(1)).alias("rps"),
-            distinct.alias("cf_uniq_ip"),
+            F.approx_count_distinct(F.when(present(F.col("c_ip")), F.col("c_ip")), rsd).alias("cf_uniq_ip"),
             F.count_if(is_4xx(F.col("sc_status"))).alias("cnt_4xx"),
             F.count_if(is_5xx(F.col("sc_status"))).alias("cnt_5xx"),
         )
-    )
     return agg.select(
         "site_id", F.col("window.start").alias("ts_min_utc"),
         F.col("rps").cast("bigint"), F.col("cf_uniq_ip").cast("bigint"),

@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from edgewatch.plans import logs
@@ -20,7 +21,9 @@ def naive(ts):
     return ts.replace(tzinfo=None) if ts is not None and ts.tzinfo else ts
 
 
-def test_stream_minute_features_equals_batch_and_restart_repeats_nothing(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_minute_features_equals_batch_and_restart_repeats_nothing(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = SL.stream_minute_features(spark, sf001, out)
     reqs, _ = brute.parse_lines(f"{sf001}/log_lines.parquet")
@@ -58,10 +61,12 @@ def test_stream_ip_rate_limit_matches_sliding_windows(spark, sf001):
     assert got == exp
 
 
-def test_stream_waf_minute_features_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_waf_minute_features_equals_batch(spark, request, which):
+    data_dir = request.getfixturevalue(which)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = SF.stream_waf_minute_features(spark, sf001, out)
-    batch = logs.waf_minute_features(spark, sf001)
+    got = SF.stream_waf_minute_features(spark, data_dir, out)
+    batch = logs.waf_minute_features(spark, data_dir)
     cols = ["source_id", "ts_min_utc", "waf_uniq_ip", F.round("waf_geo_entropy", 9).alias("e")]
     assert sorted(got.select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
