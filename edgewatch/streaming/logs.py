@@ -34,6 +34,9 @@ def _parse_batch(out: str):
         headers = decoded_lines(lines).where(F.col("text").startswith("#Fields:")).select("object_key", "line_no")
         header_rows = lines.join(headers, ["object_key", "line_no"], "left_semi")
         header_rows.write.mode("overwrite").parquet(f"{out}/headers/batch={batch_id}")
+        if seen is not None:
+            # only the headers of files that have lines in this micro-batch matter
+            seen = seen.join(lines.select("object_key").distinct(), "object_key", "left_semi")
         all_lines = lines if seen is None else lines.unionByName(seen)
         reqs = access_log_requests(all_lines).join(
             lines.select("object_key", "line_no"), ["object_key", "line_no"], "left_semi")
