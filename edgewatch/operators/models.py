@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import json
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -193,20 +194,26 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300, seed: int = 42,
-                parallel: int = 4) -> dict[int, RandomForestClassificationModel]:
+                parallel: int = 4, rows_per_task: int = 500_000) -> dict[int, RandomForestClassificationModel]:
     """One Spark ML forest per experiment. Each fit is a distributed Spark job over that
     experiment's rows; up to ``parallel`` fits run concurrently, each with a small node-statistics
-    buffer so concurrent fits stay within the driver's memory."""
+    buffer so concurrent fits stay within the driver's memory.
+
+    Every tree level is one pass over the fit's input, so an experiment's rows are first packed
+    into ``ceil(rows / rows_per_task)`` partitions: a small experiment becomes one task per level
+    instead of one per (mostly empty) partition of the whole table, a large one keeps spreading."""
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
     data = data.withColumn("label", binary_label()).persist()
-    ids = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
+    sizes = {r.experiment_id: r["n"] for r in
+             data.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def one(eid: int):
-        return eid, forest_estimator(num_trees, seed=seed).fit(data.where(F.col("experiment_id") == eid))
+        rows = data.where(F.col("experiment_id") == eid).coalesce(max(1, math.ceil(sizes[eid] / rows_per_task)))
+        return eid, forest_estimator(num_trees, seed=seed).fit(rows)
 
     try:
         with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
-            return dict(pool.map(one, ids))
+            return dict(pool.map(one, sorted(sizes)))
     finally:
         data.unpersist()
 
