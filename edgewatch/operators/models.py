@@ -27,6 +27,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 MODEL_FEATURES = ["rps", "cf_uniq_ip", "cnt_4xx", "cnt_5xx", "cf_rows"]
 LR_STRENGTHS = (0.1, 1.0, 10.0)
 RAW_LR_STRENGTH = 0.1
@@ -220,11 +222,19 @@ def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300,
 
 def forest_score(rows: DataFrame, models: dict[int, RandomForestClassificationModel],
                  features: Sequence[str]) -> DataFrame:
-    """P(attack) from each experiment's forest for that experiment's rows."""
-    assembled = assemble(rows, features)
+    """P(attack) from each experiment's forest for that experiment's rows.
+
+    A Spark ML model scores a whole DataFrame, so each experiment's rows need their own input.
+    The rows are written once, partitioned by experiment, to the shared folder; each model then
+    reads only its experiment's partition. N experiments cost one pass over ``rows`` plus one
+    read of each partition, not N passes, and the written copy cuts the lineage behind it."""
+    spark = rows.sparkSession
+    staged_dir = new_run_dir(spark, "forest_score")
+    rows.where(F.col("experiment_id").isin(list(models))).write.partitionBy("experiment_id").parquet(staged_dir)
+    staged = assemble(spark.read.schema(rows.schema).parquet(staged_dir), features)
     parts = []
     for eid, model in models.items():
-        part = model.transform(assembled.where(F.col("experiment_id") == eid))
+        part = model.transform(staged.where(F.col("experiment_id") == eid))
         parts.append(part.select(*rows.columns, vector_to_array("probability")[1].alias("score")))
     out = parts[0]
     for p in parts[1:]:
