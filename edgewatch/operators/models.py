@@ -221,25 +221,31 @@ def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300,
 
 
 def forest_score(rows: DataFrame, models: dict[int, RandomForestClassificationModel],
-                 features: Sequence[str]) -> DataFrame:
+                 features: Sequence[str], parallel: int = 4) -> DataFrame:
     """P(attack) from each experiment's forest for that experiment's rows.
 
-    A Spark ML model scores a whole DataFrame, so each experiment's rows need their own input.
-    The rows are written once, partitioned by experiment, to the shared folder; each model then
-    reads only its experiment's partition. N experiments cost one pass over ``rows`` plus one
-    read of each partition, not N passes, and the written copy cuts the lineage behind it."""
+    A Spark ML model scores a whole DataFrame, and its scoring function carries the model in
+    every task, so the experiments are scored as separate jobs rather than one union (whose
+    tasks would each carry every model). The rows are written once, partitioned by experiment,
+    to the shared folder; each model reads only its experiment's partition and writes that
+    partition's scores; the result is the scores table read back. N experiments cost one pass
+    over ``rows`` plus one read and write of each partition, and the lineage is cut there."""
     spark = rows.sparkSession
-    staged_dir = new_run_dir(spark, "forest_score")
-    rows.where(F.col("experiment_id").isin(list(models))).write.partitionBy("experiment_id").parquet(staged_dir)
-    staged = assemble(spark.read.schema(rows.schema).parquet(staged_dir), features)
-    parts = []
-    for eid, model in models.items():
-        part = model.transform(staged.where(F.col("experiment_id") == eid))
-        parts.append(part.select(*rows.columns, vector_to_array("probability")[1].alias("score")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run_dir = new_run_dir(spark, "forest_score")
+    rows.where(F.col("experiment_id").isin(list(models))).write.partitionBy("experiment_id").parquet(
+        f"{run_dir}/rows")
+    staged = assemble(spark.read.schema(rows.schema).parquet(f"{run_dir}/rows"), features)
+    keep = [c for c in rows.columns if c != "experiment_id"]
+
+    def one(eid: int) -> None:
+        part = models[eid].transform(staged.where(F.col("experiment_id") == eid))
+        part.select(*keep, vector_to_array("probability")[1].alias("score")).write.parquet(
+            f"{run_dir}/scores/experiment_id={eid}")
+
+    with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(one, sorted(models)))
+    schema = staged.select(*keep, F.lit(0.0).alias("score"), "experiment_id").schema
+    return spark.read.schema(schema).parquet(f"{run_dir}/scores").select(*rows.columns, "score")
 
 
 def best_by_val_f1(tuned: DataFrame) -> DataFrame:
