@@ -55,6 +55,8 @@ def test_held_out_minutes_scored_by_own_model(minutes, forests):
     held = minutes.where("split = 'TEST'")
     scored = M.forest_score(held, forests, FEATURES)
     assert scored.count() == held.count()
+    # every feature column reads back, with a missing cf_rows filled from rps
+    assert scored.select(*FEATURES).dropna().count() == held.count()
     acc = {r.experiment_id: r.acc for r in scored.groupBy("experiment_id").agg(
         F.avg(((F.col("score") >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")).collect()}
     assert acc[1] >= 0.95 and acc[2] >= 0.95
