@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import concurrent.futures as cf
 import datetime as dt
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -187,8 +188,9 @@ def save_bundles(models: dict[int, RandomForestClassificationModel], metrics: Da
     ``<prefix>/<tag>_<UTC stamp>/experiment=<id>/``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     root = f"{prefix}/{tag}_{stamp}"
-    for eid, model in models.items():
-        model.write().overwrite().save(f"{root}/experiment={eid}/model")
+    with cf.ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: item[1].write().overwrite().save(f"{root}/experiment={item[0]}/model"),
+                      models.items()))
     meta = metrics.groupBy("experiment_id").agg(
         F.to_json(F.collect_list(F.struct(*[c for c in metrics.columns if c != "experiment_id"]))).alias("metrics")
     ).withColumn("features", F.lit(",".join(SERVING_MODEL_FEATURES)))
@@ -197,7 +199,10 @@ def save_bundles(models: dict[int, RandomForestClassificationModel], metrics: Da
 
 
 def load_bundle(root: str, experiment_ids) -> dict[int, RandomForestClassificationModel]:
-    return {int(e): RandomForestClassificationModel.load(f"{root}/experiment={e}/model") for e in experiment_ids}
+    ids = [int(e) for e in experiment_ids]
+    with cf.ThreadPoolExecutor(max_workers=4) as pool:
+        loaded = pool.map(lambda e: RandomForestClassificationModel.load(f"{root}/experiment={e}/model"), ids)
+        return dict(zip(ids, loaded))
 
 
 def _alarm_thresholds(dataset: DataFrame, rf_scores: DataFrame, lr_scores: DataFrame) -> DataFrame:
