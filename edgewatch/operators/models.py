@@ -195,6 +195,13 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(model_inputs(df, features))
 
 
+def packed(df: DataFrame, n_rows: int, rows_per_task: int = 500_000) -> DataFrame:
+    """``df`` (``n_rows`` rows) in ``ceil(n_rows / rows_per_task)`` partitions: a forest fit passes
+    over its input once per tree level, so a small input should be one task, not one per
+    partition of the table it was filtered from."""
+    return df.coalesce(max(1, math.ceil(n_rows / rows_per_task)))
+
+
 def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300, seed: int = 42,
                 parallel: int = 4, rows_per_task: int = 500_000) -> dict[int, RandomForestClassificationModel]:
     """One Spark ML forest per experiment. Each fit is a distributed Spark job over that
@@ -210,7 +217,7 @@ def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300,
              data.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def one(eid: int):
-        rows = data.where(F.col("experiment_id") == eid).coalesce(max(1, math.ceil(sizes[eid] / rows_per_task)))
+        rows = packed(data.where(F.col("experiment_id") == eid), sizes[eid], rows_per_task)
         return eid, forest_estimator(num_trees, seed=seed).fit(rows)
 
     try:

@@ -284,8 +284,11 @@ def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300):
     """A forest fitted on the TRAIN rows of every experiment together, for scoring new minutes."""
     dataset = splits_of(spark, data_dir)
     train = M.with_weights(_train(dataset).withColumn("experiment_id", F.lit(0).cast("bigint")))
-    data = M.assemble(train, SERVING_MODEL_FEATURES).withColumn("label", M.binary_label())
-    return M.forest_estimator(num_trees).fit(data)
+    data = M.assemble(train, SERVING_MODEL_FEATURES).withColumn("label", M.binary_label()).persist()
+    try:
+        return M.forest_estimator(num_trees).fit(M.packed(data, data.count()))
+    finally:
+        data.unpersist()
 
 
 def latest_decision(spark: SparkSession, data_dir: str) -> DataFrame:
