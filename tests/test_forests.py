@@ -72,3 +72,10 @@ def test_bundle_round_trip_is_exact(spark, minutes, forests, tmp_path):
     assert diff == 0.0
     meta = spark.read.json(f"{root}/meta")
     assert sorted(r.experiment_id for r in meta.collect()) == [1, 2]
+
+
+def test_experiment_without_rows_scores_nothing(minutes, forests):
+    only_first = minutes.where("experiment_id = 1")
+    scored = M.forest_score(only_first, forests, FEATURES)
+    assert scored.count() == only_first.count()
+    assert {r.experiment_id for r in scored.select("experiment_id").distinct().collect()} == {1}
