@@ -11,6 +11,7 @@ from .contamination import benchmark_hits
 from .language import fit_languages, language
 from .licenses import license_places
 from .packing import pack
+from .repeats import repeated_passages
 from .secrets import secret_spans
 from .simhash import near_groups
 from .spots import compare_with_next
@@ -93,3 +94,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and how they react to an edit and tell neighbours apart."""
     return compare_with_next(read_table(spark, data_dir, "documents"))
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that also begin earlier in the corpus."""
+    found = repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("cuts").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
