@@ -11,7 +11,9 @@ with the nearest smaller position before or after. Where it covers the window, t
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,20 +26,21 @@ from ..session import new_run_dir
 #: Bytes in an anchor.
 _ANCHOR = 24
 #: Bytes of text that are sorted at once.
-_BLOCK = 4 << 20
-#: Anchors that occur more often have their windows filed one by one, each under its own hash, so that no
-#: task gets all documents that share a passage.
+_BLOCK = 1 << 20
+#: Anchors that occur more often have their windows filed one by one, each under its own hash and with
+#: another instead of its text, so that no task gets all documents that share a passage.
 CROWDED = 2_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], "u8")
 
 
 class Stretch(NamedTuple):
-    """Consecutive windows of a document: their text, and the first one's place."""
+    """Consecutive windows of a document: their anchor and text, and the first one's place."""
 
     key: int
     doc_id: int
     start: int
     text: bytes
+    crowded: bool = False
 
 
 def _hashes(raw: np.ndarray, size: int) -> np.ndarray:
@@ -75,17 +78,25 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def later_copies(stretches: list[Stretch], length: int) -> list[np.ndarray]:
     """For each stretch, which of its windows begin earlier too. Stretches stand in order of place."""
-    raw = np.frombuffer(b"".join(s.text for s in stretches) + bytes(length), "u1")
-    ranks, width = raw.astype("u8"), 1
-    # Suffixes are ranked by twice as many bytes each time: by 8 as a number, then by pairs of ranks.
-    for _ in range(3):
-        ranks, width = ranks[:-width] << np.uint64(8 * width) | ranks[width:], 2 * width
+    sizes = np.array([len(s.text) for s in stretches])
+    added, last = [], (None, 0)
+    for s in stretches:  # the next windows of a document share most of their text with the last
+        added.append(s.text[length - 1 :] if (s.doc_id, s.start) == last else s.text)
+        last = s.doc_id, s.start + len(s.text) - length + 1
+    ends = np.cumsum([len(t) for t in added])
+    raw = np.frombuffer(b"".join(added) + bytes(length), "u1")
+    ranks = raw.astype("u8")
+    for width in (1, 2, 4):  # the first 8 bytes are a number
+        ranks = ranks[:-width] << np.uint64(8 * width) | ranks[width:]
+    width, bits = 8, int(len(raw)).bit_length()
+    # Suffixes are then ranked by as many ranks of what follows as fit into a number.
     while width < length:
         ranks = np.unique(ranks, return_inverse=True)[1].astype("u8")
-        step = min(width, length - width)
-        ranks, width = ranks[:-step] << np.uint64(32) | ranks[step:], width + step
-    sizes = np.array([len(s.text) for s in stretches])
-    ends = np.cumsum(sizes)
+        wider = min(length, width * (64 // bits))
+        steps = [min(at, wider - width) for at in range(0, wider, width)]
+        count = len(ranks) - steps[-1]
+        ranks = sum((ranks[at : at + count] << np.uint64(i * bits) for i, at in enumerate(reversed(steps))), np.zeros(count, "u8"))
+        width = wider
     windows = np.concatenate([np.arange(e - n, e - length + 1) for e, n in zip(ends, sizes)])
     ranks = ranks[windows]
     order = np.argsort(ranks, kind="stable")
@@ -104,7 +115,7 @@ def _runs(marked: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from zip(edges[::2].tolist(), edges[1::2].tolist())
 
 
-_FILED = "key long, doc_id long, start long, windows int, text binary"
+_FILED = "key long, doc_id long, start long, windows int, text binary, other long"
 _CUTS = "doc_id long, start long, end long"
 
 
@@ -115,10 +126,11 @@ def _table(rows: list[tuple], names: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def _blocks(stretches: Iterable[Stretch], whole_keys: bool) -> Iterator[list[Stretch]]:
+def _blocks(stretches: Iterable[Stretch], size: int, whole_keys: bool = False) -> Iterator[list[Stretch]]:
+    """Lists of stretches with about ``size`` bytes of text."""
     block, held = [], 0
     for s in stretches:
-        if held > _BLOCK and not (whole_keys and s.key == block[-1].key):
+        if held > size and not (whole_keys and s.key == block[-1].key):
             yield block
             block, held = [], 0
         block.append(s)
@@ -159,39 +171,48 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches whose anchors repeat, without the windows that are later copies in this batch."""
         for batch in batches:
-            rows = sorted(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))), key=lambda r: r[0])
-            for block in _blocks(_stretches(rows, length), whole_keys=False):
-                out = []
-                for s, copies in zip(block, later_copies(block, length)):
-                    out += [(s.doc_id, s.doc_id, s.start + a, b - a, None) for a, b in _runs(copies)]
-                    for a, b in _runs(~copies):
-                        if s.key is None:
-                            hashes = _hashes(np.frombuffer(s.text, "u1")[a : b + length - 1], length).view("i8").tolist()
-                            out += [(h, s.doc_id, s.start + i, 1, s.text[i : i + length]) for i, h in enumerate(hashes, a)]
-                        else:
-                            out.append((s.key, s.doc_id, s.start + a, b - a, s.text[a : b + length - 1]))
+            rows = [r for r in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))) if r[2]]
+            for block in _blocks(_stretches(sorted(rows, key=itemgetter(0)), length), 8 * _BLOCK):
+                times = Counter(s.key for s in block)
+                out = [row for s in block if times[s.key] == 1 for row in _open(s, 0, len(s.text) - length + 1, length)]
+                cuts: list[tuple[int, int, int]] = []
+                for part in _blocks((s for s in block if times[s.key] > 1), _BLOCK):
+                    for s, copies in zip(part, later_copies(part, length)):
+                        _cut(cuts, s, copies, length)
+                        for a, b in _runs(~copies):
+                            out += _open(s, a, b, length)
+                out += [(doc_id, doc_id, start, end - start, None, None) for doc_id, start, end in cuts]
                 yield _table(out, _FILED)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts: list[tuple[int, int, int]] = []
 
         def open_cases() -> Iterator[Stretch]:
+            met, at = {}, None
             for batch in batches:
-                for key, doc_id, start, windows, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    if text is None:  # settled before
-                        cuts.append((doc_id, start, start + windows + length - 1))
-                    else:
+                for key, doc_id, start, size, text, other in zip(*(c.to_pylist() for c in batch.columns)):
+                    if text is not None:
                         yield Stretch(key, doc_id, start, text)
-
-        for block in _blocks(open_cases(), whole_keys=True):
+                    elif other is None:  # settled before
+                        cuts.append((doc_id, start, start + size))
+                    else:  # single windows by two hashes; the earliest so far stays
+                        if key != at:
+                            met, at = {}, key
+                        first = met.setdefault(other, (doc_id, start))
+                        met[other] = min(first, (doc_id, start))
+                        if first != (doc_id, start):
+                            later = max(first, (doc_id, start))
+                            cuts.append((*later, later[1] + length))
+
+        for block in _blocks(open_cases(), _BLOCK, whole_keys=True):
             block.sort(key=lambda s: (s.doc_id, s.start))
             for s, copies in zip(block, later_copies(block, length)):
-                cuts += [(s.doc_id, s.start + a, s.start + b + length - 1) for a, b in _runs(copies)]
+                _cut(cuts, s, copies, length)
             yield _table(cuts, _CUTS)
             cuts.clear()
         yield _table(cuts, _CUTS)
 
-    cuts = (texts.join(shared, "doc_id").mapInArrow(filed, _FILED).repartition("key").sortWithinPartitions("key")
+    cuts = (texts.join(shared, "doc_id", "left").mapInArrow(filed, _FILED).repartition("key").sortWithinPartitions("key")
             .mapInArrow(compared, _CUTS).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
     return texts.join(cuts, "doc_id", "left").mapInArrow(_without_cuts, "doc_id long, text binary, cuts array<struct<start: bigint, end: bigint>>, kept binary")
 
@@ -203,7 +224,26 @@ def _stretches(rows: list[tuple], length: int) -> Iterator[Stretch]:
         hashes, begins = anchors(text, length)
         for i, anchor in enumerate(hashes.tolist()):
             if (many := crowded.get(anchor)) is not None:
-                yield Stretch(None if many else anchor, doc_id, int(begins[i]), text[begins[i] : begins[i + 1] + length - 1])
+                yield Stretch(anchor, doc_id, int(begins[i]), text[begins[i] : begins[i + 1] + length - 1], many)
+
+
+def _open(s: Stretch, first: int, end: int, length: int) -> list[tuple]:
+    """Rows that file windows of a stretch to be compared with other batches."""
+    text = s.text[first : end + length - 1]
+    if not s.crowded:
+        return [(s.key, s.doc_id, s.start + first, end - first, text, None)]
+    raw = np.frombuffer(text, "u1")
+    keys, others = (_hashes(r, length).view("i8").tolist() for r in (raw, raw ^ np.uint8(0x5A)))
+    return [(key, s.doc_id, at, 1, None, other) for at, (key, other) in enumerate(zip(keys, others), s.start + first)]
+
+
+def _cut(cuts: list[tuple[int, int, int]], s: Stretch, copies: np.ndarray, length: int) -> None:
+    """Adds the bytes that later copies cover, joined with those just before."""
+    for a, b in _runs(copies):
+        start, end = s.start + a, s.start + b + length - 1
+        if cuts and cuts[-1][0] == s.doc_id and cuts[-1][1] <= start <= cuts[-1][2]:
+            start = cuts.pop()[1]
+        cuts.append((s.doc_id, start, end))
 
 
 def _without_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
