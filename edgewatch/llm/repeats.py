@@ -110,9 +110,23 @@ def later_copies(stretches: list[Stretch], length: int) -> list[np.ndarray]:
     return np.split(copy, np.cumsum(sizes - length + 1)[:-1])
 
 
-def _runs(marked: np.ndarray) -> Iterator[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(marked.astype("i1"), prepend=0, append=0))
-    yield from zip(edges[::2].tolist(), edges[1::2].tolist())
+def _compared(stretches: list[Stretch], length: int) -> Iterator[tuple[Stretch, list[tuple[int, int]]]]:
+    """Each stretch with the runs of its windows that begin earlier too. Stretches stand in order of place.
+
+    The same text under the same anchor is a later copy as a whole. Suffixes are only sorted where an
+    anchor has several texts, at the edges of what was copied.
+    """
+    firsts: dict[tuple[int, bytes], Stretch] = {}
+    for s in stretches:
+        first = firsts.setdefault((s.key, s.text), s)
+        if first is not s:
+            yield s, [(0, len(s.text) - length + 1)] if first[1:3] != s[1:3] else []
+    texts = Counter(key for key, _ in firsts)
+    yield from ((s, []) for s in firsts.values() if texts[s.key] == 1)
+    if edges := [s for s in firsts.values() if texts[s.key] > 1]:
+        for s, copies in zip(edges, later_copies(edges, length)):
+            changes = np.flatnonzero(np.diff(copies.astype("i1"), prepend=0, append=0)).tolist()
+            yield s, list(zip(changes[::2], changes[1::2]))
 
 
 _FILED = "key long, doc_id long, start long, windows int, text binary, other long"
@@ -176,15 +190,16 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
                 times = Counter(s.key for s in block)
                 out = [row for s in block if times[s.key] == 1 for row in _open(s, 0, len(s.text) - length + 1, length)]
                 cuts: list[tuple[int, int, int]] = []
-                for part in _blocks((s for s in block if times[s.key] > 1), _BLOCK):
-                    for s, copies in zip(part, later_copies(part, length)):
-                        _cut(cuts, s, copies, length)
-                        for a, b in _runs(~copies):
+                for s, copies in _compared([s for s in block if times[s.key] > 1], length):
+                    _cut(cuts, s, copies, length)
+                    edges = [0, *(e for run in copies for e in run), len(s.text) - length + 1]
+                    for a, b in zip(edges[::2], edges[1::2]):
+                        if a < b:
                             out += _open(s, a, b, length)
                 out += [(doc_id, doc_id, start, end - start, None, None) for doc_id, start, end in cuts]
                 yield _table(out, _FILED)
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts: list[tuple[int, int, int]] = []
 
         def open_cases() -> Iterator[Stretch]:
@@ -206,14 +221,14 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
 
         for block in _blocks(open_cases(), _BLOCK, whole_keys=True):
             block.sort(key=lambda s: (s.doc_id, s.start))
-            for s, copies in zip(block, later_copies(block, length)):
+            for s, copies in _compared(block, length):
                 _cut(cuts, s, copies, length)
             yield _table(cuts, _CUTS)
             cuts.clear()
         yield _table(cuts, _CUTS)
 
     cuts = (texts.join(shared, "doc_id", "left").mapInArrow(filed, _FILED).repartition("key").sortWithinPartitions("key")
-            .mapInArrow(compared, _CUTS).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
+            .mapInArrow(settled, _CUTS).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
     return texts.join(cuts, "doc_id", "left").mapInArrow(_without_cuts, "doc_id long, text binary, cuts array<struct<start: bigint, end: bigint>>, kept binary")
 
 
@@ -237,9 +252,9 @@ def _open(s: Stretch, first: int, end: int, length: int) -> list[tuple]:
     return [(key, s.doc_id, at, 1, None, other) for at, (key, other) in enumerate(zip(keys, others), s.start + first)]
 
 
-def _cut(cuts: list[tuple[int, int, int]], s: Stretch, copies: np.ndarray, length: int) -> None:
+def _cut(cuts: list[tuple[int, int, int]], s: Stretch, copies: list[tuple[int, int]], length: int) -> None:
     """Adds the bytes that later copies cover, joined with those just before."""
-    for a, b in _runs(copies):
+    for a, b in copies:
         start, end = s.start + a, s.start + b + length - 1
         if cuts and cuts[-1][0] == s.doc_id and cuts[-1][1] <= start <= cuts[-1][2]:
             start = cuts.pop()[1]
