@@ -18,11 +18,6 @@ def _div(num: Column, den: Column, default: float = 0.0) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double")).otherwise(F.lit(default))
 
 
-def reject_nan(scored: DataFrame) -> DataFrame:
-    """NaN compares greater than every number in Spark; a NaN score would always alarm."""
-    return scored.where(~F.isnan("score"))
-
-
 def confusion_counts(scored: DataFrame, keys: Sequence[str], threshold: Column | float) -> DataFrame:
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     pred = F.col("score") >= t

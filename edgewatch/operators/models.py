@@ -15,8 +15,6 @@ Random forest: Spark ML's ``RandomForestClassifier`` with balanced class weights
 from __future__ import annotations
 
 import concurrent.futures as cf
-import json
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,15 +30,6 @@ from ..session import new_run_dir
 MODEL_FEATURES = ["rps", "cf_uniq_ip", "cnt_4xx", "cnt_5xx", "cf_rows"]
 LR_STRENGTHS = (0.1, 1.0, 10.0)
 RAW_LR_STRENGTH = 0.1
-# Columns that are never model inputs: keys, labels, flags, window strings and firewall fields.
-NON_FEATURES = {"ts_min_utc", "label", "coverage_flag", "batch_id", "batch_key", "experiment_id",
-                "site_id", "scenario", "split", "part", "weight", "score"}
-
-
-def feature_columns(df: DataFrame) -> list[str]:
-    """Open feature list: every column in order except keys, labels, flags, ``waf_*`` and ``*_iso``."""
-    return [c for c in df.columns
-            if c not in NON_FEATURES and not c.startswith("waf_") and not c.endswith("_iso")]
 
 
 def model_inputs(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -195,34 +184,32 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(model_inputs(df, features))
 
 
-def packed(df: DataFrame, n_rows: int, rows_per_task: int = 500_000) -> DataFrame:
-    """``df`` (``n_rows`` rows) in ``ceil(n_rows / rows_per_task)`` partitions: a forest fit passes
-    over its input once per tree level, so a small input should be one task, not one per
-    partition of the table it was filtered from."""
-    return df.coalesce(max(1, math.ceil(n_rows / rows_per_task)))
+#: Partitions of a forest's training rows. A fit passes over them once per tree level and draws its samples
+#: partition by partition, so the number is fixed: it must not change a fitted forest.
+FIT_PARTITIONS = 8
+
+
+def dealt(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Training rows spread evenly over a fixed number of partitions, the same way on every run."""
+    return df.repartition(partitions, F.xxhash64("features", "label")).sortWithinPartitions(F.xxhash64("features", "label"))
 
 
 def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300, seed: int = 42,
-                parallel: int = 4, rows_per_task: int = 500_000) -> dict[int, RandomForestClassificationModel]:
+                parallel: int = 4, partitions: int = FIT_PARTITIONS) -> dict[int, RandomForestClassificationModel]:
     """One Spark ML forest per experiment. Each fit is a distributed Spark job over that
     experiment's rows; up to ``parallel`` fits run concurrently, each with a small node-statistics
-    buffer so concurrent fits stay within the driver's memory.
-
-    Every tree level is one pass over the fit's input, so an experiment's rows are first packed
-    into ``ceil(rows / rows_per_task)`` partitions: a small experiment becomes one task per level
-    instead of one per (mostly empty) partition of the whole table, a large one keeps spreading."""
+    buffer so concurrent fits stay within the driver's memory."""
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
     data = data.withColumn("label", binary_label()).persist()
-    sizes = {r.experiment_id: r["n"] for r in
-             data.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    experiments = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
 
     def one(eid: int):
-        rows = packed(data.where(F.col("experiment_id") == eid), sizes[eid], rows_per_task)
+        rows = dealt(data.where(F.col("experiment_id") == eid), partitions)
         return eid, forest_estimator(num_trees, seed=seed).fit(rows)
 
     try:
         with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
-            return dict(pool.map(one, sorted(sizes)))
+            return dict(pool.map(one, sorted(experiments)))
     finally:
         data.unpersist()
 
@@ -262,9 +249,3 @@ def best_by_val_f1(tuned: DataFrame) -> DataFrame:
     )
     return best.select("experiment_id", (-F.col("b.neg_c")).alias("c"), F.col("b.threshold").alias("threshold"),
                        F.col("b.f1").alias("val_f1"))
-
-
-def bundle_metadata(features: Sequence[str], threshold_rows: list, metrics: dict) -> str:
-    return json.dumps({"features": list(features), "thresholds": threshold_rows, "metrics": metrics})
-
-

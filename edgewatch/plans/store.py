@@ -67,17 +67,23 @@ def alarm_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every stored batch into the current (site, minute) table at ``table_dir`` (default: a
-    fresh folder under the shared root) and return the table as written. An existing table there
-    is merged with, so rerunning leaves it unchanged."""
+    fresh folder under the shared root) and return the table as written.
+
+    Each merge writes a new complete version beside the last one. Readers take the newest finished
+    version (``current_features``), so a merge that fails leaves the table as it was."""
     out = table_dir or new_run_dir(spark, "feature_store_upsert")
-    try:
-        current = spark.read.parquet(out)
-    except Exception:
-        current = None
-    merged = S.upsert_features(current, store_of(spark, data_dir))
-    staging = f"{out}.next" if current is not None else out
-    sinks.write_table(merged, staging)
-    return spark.read.parquet(staging)
+    last = sinks.latest_version(spark, out)
+    current = None if last is None else spark.read.parquet(sinks.version_path(out, last))
+    sinks.write_table(S.upsert_features(current, store_of(spark, data_dir)), sinks.version_path(out, (last or 0) + 1))
+    return current_features(spark, out)
+
+
+def current_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest finished version of a table that ``feature_store_upsert`` keeps."""
+    last = sinks.latest_version(spark, table_dir)
+    if last is None:
+        raise FileNotFoundError(f"no finished version of a table in {table_dir}")
+    return spark.read.parquet(sinks.version_path(table_dir, last))
 
 
 def class_tail(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

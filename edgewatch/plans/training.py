@@ -286,7 +286,7 @@ def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300):
     train = M.with_weights(_train(dataset).withColumn("experiment_id", F.lit(0).cast("bigint")))
     data = M.assemble(train, SERVING_MODEL_FEATURES).withColumn("label", M.binary_label()).persist()
     try:
-        return M.forest_estimator(num_trees).fit(M.packed(data, data.count()))
+        return M.forest_estimator(num_trees).fit(M.dealt(data))
     finally:
         data.unpersist()
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8, split_ws
 from ..functions.timeparse import log_instant, minute_floor
-from .tables import spread
 
 # Field names a request needs, with the position each one has in a line without a usable header
 # (the standard access-log order). time-taken has no fallback position.
@@ -82,7 +81,7 @@ def compute_once(df: DataFrame, *cols) -> DataFrame:
 def parsed_lines(log_lines: DataFrame) -> DataFrame:
     """Every data line (not empty, not '#') with its fields resolved and an outcome:
     ``ok`` (a request), ``too_few_fields`` or ``bad_time``."""
-    data = decoded_lines(spread(log_lines)).where((F.col("text") != "") & ~F.col("text").startswith("#"))
+    data = decoded_lines(log_lines).where((F.col("text") != "") & ~F.col("text").startswith("#"))
     sections = header_sections(decoded_lines(log_lines))
     d, s = data.alias("d"), sections.alias("s")
     joined = d.join(

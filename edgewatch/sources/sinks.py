@@ -31,6 +31,13 @@ def write_report_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_report_json(df: DataFrame, path: str) -> str:
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return path
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir}/version={version:09d}"
+
+
+def latest_version(spark, table_dir: str) -> int | None:
+    """Number of the newest version whose write has finished; None if there is none. Storage errors
+    are raised, never taken for an empty table."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()), default=None)

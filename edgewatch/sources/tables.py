@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import iso_instant
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one split per core.
-
-    A large table arrives in many splits already and is returned untouched; a scan that yields
-    fewer splits than the cluster has cores (one big row group, say) is spread round-robin so
-    the per-line text work does not run in a single task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def label_intervals_parse(label_intervals: DataFrame) -> DataFrame:
     """Hand-kept intervals with typed UTC bounds; rows, repeats and reversed bounds kept as given."""
     return label_intervals.select(
@@ -49,10 +35,6 @@ def batch_windows_parse(batch_windows: DataFrame) -> DataFrame:
     )
 
 
-def valid_windows(windows: DataFrame) -> DataFrame:
-    return windows.where(F.col("start_ts") <= F.col("end_ts"))
-
-
 def rejected_windows(windows: DataFrame) -> DataFrame:
     """Windows that cannot be built: start after end, or a bound that does not parse."""
     return windows.where(~F.coalesce(F.col("start_ts") <= F.col("end_ts"), F.lit(False))).select(

@@ -1,21 +1,22 @@
-"""Stream sources, sinks, the end-of-input marker and the bounded-run helper."""
+"""Stream sources, sinks and the completion of bounded runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 LATENESS = "1 hour"
-END_OF_INPUT = "2999-01-01 00:00:00"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they land in ``data_dir``."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    """Stream the files of table ``name`` as they land: ``<name>.parquet`` may be one file or a folder
+    of part files, and further files beside it may continue its name."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{path}*")
 
 
 def folder_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -38,6 +39,15 @@ def run_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", mo
     return q
 
 
-def close_input(spark: SparkSession, marker_dir: str, row: dict, schema) -> None:
-    """Write the end-of-input marker (idempotent: the same single file each time)."""
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(marker_dir)
+def since_watermark(events: DataFrame, ts: str = "ts", slack: str = "10 minutes") -> DataFrame:
+    """The events that can belong to windows a stream over ``events`` still holds open."""
+    latest = events.agg(F.max(ts)).first()[0]
+    return events.where(F.col(ts) >= F.date_trunc("minute", F.lit(latest)) - F.expr(f"INTERVAL {LATENESS}") - F.expr(f"INTERVAL {slack}"))
+
+
+def with_open_windows(closed: DataFrame, recent: DataFrame, keys: list[str]) -> DataFrame:
+    """What a bounded run has written, with the windows that wait for later events as they stand now.
+
+    The stream keeps those windows in its state, so events that land before the next run still count.
+    ``recent`` has the same aggregate over the events since the watermark."""
+    return closed.unionByName(recent.join(closed.select(*keys), keys, "left_anti"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import present
 from ..operators.firewall import is_bad_record, redact_headers
-from .common import END_OF_INPUT, LATENESS, close_input, folder_stream, run_sink, table_stream
+from ..session import read_table
+from .common import LATENESS, run_sink, since_watermark, table_stream, with_open_windows
 
 
 def partition_columns() -> list[Column]:
@@ -44,7 +45,10 @@ def waf_feature_stream(records: DataFrame) -> DataFrame:
     client), so a flood from few clients collapses at once; the second level then holds one
     (country, count) pair per distinct client of the minute, never one entry per record."""
     good = records.where(~is_bad_record()).withColumn("ts", F.timestamp_millis(F.col("event_ms")))
-    deduped = good.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    if records.isStreaming:
+        deduped = good.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        deduped = good.dropDuplicates(["request_id"])
     pairs = deduped.groupBy(
         "source_id", F.window("ts", "1 minute"),
         F.col("http_request.country").alias("country"), F.col("http_request.client_ip").alias("client_ip"),
@@ -68,20 +72,12 @@ def waf_feature_stream(records: DataFrame) -> DataFrame:
 
 
 def stream_waf_minute_features(spark: SparkSession, data_dir: str, out: str, once: bool = True) -> DataFrame:
-    records = table_stream(spark, data_dir, "waf_events")
-    marker_dir = f"{out}/end_of_input"
-    if once:
-        close_input(spark, marker_dir, {
-            "request_id": "~end-of-input", "event_ms": _epoch_ms(END_OF_INPUT), "delivered_at": None,
-            "web_acl_id": "", "source_id": "", "action": "", "terminating_rule_id": "",
-            "http_request": {"client_ip": "", "country": None, "uri": "", "args": "", "http_method": "",
-                             "http_version": "", "headers": []},
-        }, records.schema)
-    stream = records.unionByName(folder_stream(spark, marker_dir, records.schema))
-    run_sink(waf_feature_stream(stream), f"{out}/minutes", f"{out}/_ck/minutes", once=once)
-    return spark.read.parquet(f"{out}/minutes")
-
-
-def _epoch_ms(text: str) -> int:
-    import datetime as dt
-    return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    """Firewall features as their minutes close, appended to ``out/minutes``. A bounded run also returns
+    the minutes that are still open; the next run goes on with them."""
+    minutes = waf_feature_stream(table_stream(spark, data_dir, "waf_events"))
+    run_sink(minutes, f"{out}/minutes", f"{out}/_ck/minutes", once=once)
+    closed = spark.read.schema(minutes.schema).parquet(f"{out}/minutes")
+    if not once:
+        return closed
+    landed = read_table(spark, data_dir, "waf_events").withColumn("_at", F.timestamp_millis(F.col("event_ms")))
+    return with_open_windows(closed, waf_feature_stream(since_watermark(landed, "_at").drop("_at")), ["source_id", "ts_min_utc"])

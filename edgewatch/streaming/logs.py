@@ -9,44 +9,39 @@ Stage 2 and later read the request folder as a stream and aggregate with waterma
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_4xx, is_5xx, present
-from ..sources.access_log import access_log_requests, decoded_lines
-from .common import END_OF_INPUT, LATENESS, close_input, folder_stream, run_sink, table_stream
+from ..sources.access_log import access_log_requests
+from .common import LATENESS, folder_stream, run_sink, since_watermark, table_stream, with_open_windows
 
 REQUEST_SCHEMA = (
     "object_key string, line_no bigint, site_id string, ts timestamp, ts_min_utc timestamp, "
     "c_ip string, cs_uri_stem string, sc_status string, time_taken string"
 )
 
+FIELDS = bytearray(b"#Fields:")
+
 
 def _parse_batch(out: str):
     def handle(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        try:
+        headers = lines.where(F.substring("line", 1, len(FIELDS)) == F.lit(FIELDS))
+        headers.write.mode("overwrite").parquet(f"{out}/headers/batch={batch_id}")
+        if batch_id > 0:
             seen = spark.read.parquet(f"{out}/headers").where(F.col("batch") < batch_id).drop("batch")
-        except Exception:
-            seen = None
-        headers = decoded_lines(lines).where(F.col("text").startswith("#Fields:")).select("object_key", "line_no")
-        header_rows = lines.join(headers, ["object_key", "line_no"], "left_semi")
-        header_rows.write.mode("overwrite").parquet(f"{out}/headers/batch={batch_id}")
-        if seen is not None:
             # only the headers of files that have lines in this micro-batch matter
-            seen = seen.join(lines.select("object_key").distinct(), "object_key", "left_semi")
-        all_lines = lines if seen is None else lines.unionByName(seen)
-        reqs = access_log_requests(all_lines).join(
-            lines.select("object_key", "line_no"), ["object_key", "line_no"], "left_semi")
-        reqs.write.mode("overwrite").parquet(f"{out}/requests/batch={batch_id}")
+            lines = lines.unionByName(seen.join(lines.select("object_key").distinct(), "object_key", "left_semi"))
+        access_log_requests(lines).write.mode("overwrite").parquet(f"{out}/requests/batch={batch_id}")
     return handle
 
 
 def parse_stream(spark: SparkSession, data_dir: str, out: str, once: bool = True) -> None:
     """Stage 1: arriving ``log_lines`` -> request rows under ``out/requests``."""
     lines = table_stream(spark, data_dir, "log_lines")
+    # later stages may start before the first micro-batch is parsed
+    spark.createDataFrame([], REQUEST_SCHEMA).write.mode("ignore").parquet(f"{out}/requests/batch=start")
     q = (lines.writeStream.foreachBatch(_parse_batch(out))
          .option("checkpointLocation", f"{out}/_ck/parse"))
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="60 seconds")
@@ -55,15 +50,6 @@ def parse_stream(spark: SparkSession, data_dir: str, out: str, once: bool = True
         started.awaitTermination()
 
 
-def close_requests(spark: SparkSession, out: str) -> None:
-    """Mark the request stream complete so every window closes."""
-    close_input(spark, f"{out}/requests/batch=end", {
-        "object_key": "", "line_no": 0, "site_id": "", "ts": dt.datetime.fromisoformat(END_OF_INPUT),
-        "ts_min_utc": dt.datetime.fromisoformat(END_OF_INPUT), "c_ip": "-", "cs_uri_stem": "",
-        "sc_status": "", "time_taken": "",
-    }, REQUEST_SCHEMA)
-
-
 def request_stream(spark: SparkSession, out: str) -> DataFrame:
     return folder_stream(spark, f"{out}/requests", REQUEST_SCHEMA + ", batch string").drop("batch")
 
@@ -116,30 +102,46 @@ def ip_limit_stream(requests: DataFrame, limit: int = 2000) -> DataFrame:
     )
 
 
+def _landed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(REQUEST_SCHEMA).parquet(f"{out}/requests").select(*request_columns())
+
+
+def request_columns() -> list[str]:
+    return [c.split()[0] for c in REQUEST_SCHEMA.split(", ")]
+
+
 def stream_minute_features(spark: SparkSession, data_dir: str, out: str, once: bool = True) -> DataFrame:
+    """Minute features as their windows close, appended to ``out/minutes``. A bounded run also returns
+    the windows that are still open; the next run goes on with them."""
     parse_stream(spark, data_dir, out, once)
-    if once:
-        close_requests(spark, out)
-    run_sink(minute_feature_stream(request_stream(spark, out)), f"{out}/minutes", f"{out}/_ck/minutes", once=once)
-    return spark.read.parquet(f"{out}/minutes")
+    minutes = minute_feature_stream(request_stream(spark, out))
+    run_sink(minutes, f"{out}/minutes", f"{out}/_ck/minutes", once=once)
+    closed = spark.read.schema(minutes.schema).parquet(f"{out}/minutes")
+    if not once:
+        return closed
+    return with_open_windows(closed, minute_feature_stream(since_watermark(_landed(spark, out))), ["site_id", "ts_min_utc"])
 
 
 def stream_rate_alarms(spark: SparkSession, data_dir: str, out: str, limit: int = 500,
                        once: bool = True) -> DataFrame:
-    """Alarms for streamed site-minutes with more than ``limit`` requests, appended as the minute
-    windows close (a stateless filter over the minute-feature sink)."""
+    """Alarms for streamed site-minutes with more than ``limit`` requests, appended to ``out/alarms`` as
+    the minute windows close (a stateless filter over the minute-feature sink)."""
+    over = lambda minutes: minutes.where(F.col("rps") > limit).select("site_id", "ts_min_utc", "rps")
     minutes = stream_minute_features(spark, data_dir, out, once)
-    alarms = folder_stream(spark, f"{out}/minutes", minutes.schema).where(F.col("rps") > limit).select(
-        "site_id", "ts_min_utc", "rps")
+    alarms = over(folder_stream(spark, f"{out}/minutes", minutes.schema))
     run_sink(alarms, f"{out}/alarms", f"{out}/_ck/alarms", once=once)
-    return spark.read.parquet(f"{out}/alarms")
+    delivered = spark.read.schema(alarms.schema).parquet(f"{out}/alarms")
+    return with_open_windows(delivered, over(minutes), ["site_id", "ts_min_utc"]) if once else delivered
 
 
 def stream_ip_rate_limit(spark: SparkSession, data_dir: str, out: str, limit: int = 2000,
                          once: bool = True) -> DataFrame:
+    """Clients over the limit as their windows close, appended to ``out/offenders``. A bounded run also
+    returns those of the windows that are still open."""
     parse_stream(spark, data_dir, out, once)
-    if once:
-        close_requests(spark, out)
-    run_sink(ip_limit_stream(request_stream(spark, out), limit), f"{out}/offenders", f"{out}/_ck/offenders",
-             once=once)
-    return spark.read.parquet(f"{out}/offenders")
+    offenders = ip_limit_stream(request_stream(spark, out), limit)
+    run_sink(offenders, f"{out}/offenders", f"{out}/_ck/offenders", once=once)
+    closed = spark.read.schema(offenders.schema).parquet(f"{out}/offenders")
+    if not once:
+        return closed
+    return with_open_windows(closed, ip_limit_stream(since_watermark(_landed(spark, out)), limit), ["window_start", "c_ip"])

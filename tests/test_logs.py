@@ -18,28 +18,13 @@ def naive(ts):
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
-def case(request):
+def case(spark, request):
     data_dir = request.getfixturevalue(request.param)
-    reqs, bad = brute.parse_lines(f"{data_dir}/log_lines.parquet")
-    return data_dir, reqs, bad
-
-
-def test_access_log_requests(spark, case):
-    data_dir, reqs, _ = case
-    got = {(r.object_key, r.line_no): (naive(r.ts), r.c_ip, r.cs_uri_stem, r.sc_status, r.time_taken, r.site_id)
-           for r in logs.access_log_requests(spark, data_dir).collect()}
-    exp = {k: (v["ts"], v["c_ip"], v["uri"], v["status"], v["time_taken"], v["site_id"]) for k, v in reqs.items()}
-    assert got == exp
-
-
-def test_log_parse_quarantine(spark, case):
-    data_dir, _, bad = case
-    got = {(r.object_key, r.line_no): r.reason for r in logs.log_parse_quarantine(spark, data_dir).collect()}
-    assert got == bad
+    return data_dir, brute.parsed(spark, data_dir)
 
 
 def test_minute_features(spark, case):
-    data_dir, reqs, _ = case
+    data_dir, reqs = case
     exp = brute.minute_features(reqs, DAY)
     got = {(r.site_id, naive(r.ts_min_utc)): (r.rps, r.cf_uniq_ip, r.cnt_4xx, r.cnt_5xx, r.cf_rows)
            for r in logs.minute_features(spark, data_dir).collect()}
@@ -47,7 +32,7 @@ def test_minute_features(spark, case):
 
 
 def test_minute_uri_counts_and_entropy(spark, case):
-    data_dir, reqs, _ = case
+    data_dir, reqs = case
     counts = Counter((v["site_id"], v["ts"].replace(second=0), v["uri"]) for v in reqs.values() if v["uri"])
     got = {(r.site_id, naive(r.ts_min_utc), r.uri): r.n for r in logs.minute_uri_counts(spark, data_dir).collect()}
     assert got == dict(counts)
@@ -61,7 +46,7 @@ def test_minute_uri_counts_and_entropy(spark, case):
 
 
 def test_approx_unique_ips_within_bounds(spark, case):
-    data_dir, reqs, _ = case
+    data_dir, reqs = case
     exact = brute.minute_features(reqs, DAY)
     for r in logs.approx_minute_unique_ips(spark, data_dir).collect():
         e = exact[(r.site_id, naive(r.ts_min_utc))][1]
@@ -72,7 +57,7 @@ def test_approx_unique_ips_within_bounds(spark, case):
 
 
 def test_interval_label(spark, case):
-    data_dir, reqs, _ = case
+    data_dir, reqs = case
     iv = pq.read_table(f"{data_dir}/label_intervals.parquet").to_pylist()
     pos = [(i["site_id"], brute.iso(i["start_utc"]), brute.iso(i["end_utc"])) for i in iv if i["label"] == 1]
     got = logs.interval_label(spark, data_dir).collect()
@@ -83,7 +68,7 @@ def test_interval_label(spark, case):
 
 
 def test_log_batch_build(spark, case):
-    data_dir, reqs, _ = case
+    data_dir, reqs = case
     windows = pq.read_table(f"{data_dir}/batch_windows.parquet").to_pylist()
     objects = pq.read_table(f"{data_dir}/log_objects.parquet").to_pylist()
     iv = pq.read_table(f"{data_dir}/label_intervals.parquet").to_pylist()

@@ -18,10 +18,9 @@ def naive(ts):
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
-def case(request):
+def case(spark, request):
     data_dir = request.getfixturevalue(request.param)
-    reqs, _ = brute.parse_lines(f"{data_dir}/log_lines.parquet")
-    return data_dir, reqs
+    return data_dir, brute.parsed(spark, data_dir)
 
 
 def test_ip_rate_limit(spark, case):

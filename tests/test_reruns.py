@@ -23,3 +23,17 @@ def test_upsert_rerun_leaves_table_unchanged(spark, sf001):
     first = _rows(store.feature_store_upsert(spark, sf001, table_dir=out))
     again = _rows(store.feature_store_upsert(spark, sf001, table_dir=out))
     assert first == again
+
+
+def test_upsert_in_rounds_equals_one_round(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/feature_store.parquet")
+    keys = sorted(r[0] for r in rows.select("batch_key").distinct().collect())
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(3):
+        rows.where(rows["batch_key"].isin(keys[i::3])).write.parquet(f"{work}/{i}/feature_store.parquet")
+    whole = _rows(store.feature_store_upsert(spark, sf001))
+    for order in ((0, 1, 2), (2, 0, 1)):
+        out = f"{work}/table-{order[0]}"
+        for i in order:
+            store.feature_store_upsert(spark, f"{work}/{i}", table_dir=out)
+        assert _rows(store.current_features(spark, out)) == whole

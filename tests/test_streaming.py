@@ -26,7 +26,7 @@ def test_stream_minute_features_equals_batch_and_restart_repeats_nothing(spark,
     sf001 = request.getfixturevalue(which)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = SL.stream_minute_features(spark, sf001, out)
-    reqs, _ = brute.parse_lines(f"{sf001}/log_lines.parquet")
+    reqs = brute.parsed(spark, sf001)
     acc = {}
     for v in reqs.values():
         k = (v["site_id"], v["ts"].replace(second=0))
@@ -50,7 +50,7 @@ def test_stream_ip_rate_limit_matches_sliding_windows(spark, sf001):
     limit = 10
     got = {(naive(r.window_start), r.c_ip): r.n
            for r in SL.stream_ip_rate_limit(spark, sf001, out, limit=limit).collect()}
-    reqs, _ = brute.parse_lines(f"{sf001}/log_lines.parquet")
+    reqs = brute.parsed(spark, sf001)
     counts = Counter()
     for v in reqs.values():
         if v["c_ip"]:
@@ -94,7 +94,7 @@ def test_stream_rate_alarms_are_the_minutes_over_the_limit(spark, sf001):
     limit = 30
     alarms = {(r.site_id, naive(r.ts_min_utc)): r.rps
               for r in SL.stream_rate_alarms(spark, sf001, out, limit=limit).collect()}
-    minutes = spark.read.parquet(f"{out}/minutes").where(F.col("rps") > limit)
+    minutes = SL.stream_minute_features(spark, sf001, out).where(F.col("rps") > limit)
     assert alarms == {(r.site_id, naive(r.ts_min_utc)): r.rps for r in minutes.collect()}
     assert alarms and all(n > limit for n in alarms.values())
     again = SL.stream_rate_alarms(spark, sf001, out, limit=limit)
@@ -104,7 +104,6 @@ def test_stream_rate_alarms_are_the_minutes_over_the_limit(spark, sf001):
 def test_approximate_minute_stream_stays_within_bounds(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     SL.parse_stream(spark, sf001, out)
-    SL.close_requests(spark, out)
     approx = SL.minute_feature_stream(SL.request_stream(spark, out), exact=False)
     SL.run_sink(approx, f"{out}/approx", f"{out}/_ck/approx")
     exact = SL.minute_feature_stream(SL.request_stream(spark, out), exact=True)
@@ -128,3 +127,19 @@ def test_stream_decisions_equal_batch_scoring(spark, sf001):
                                model, SERVING_MODEL_FEATURES)
     cols = ["batch_key", "site_id", "ts_min_utc", F.round("p_attack", 12).alias("p"), "decision"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_streams_read_folders_and_go_on_with_later_files(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    hour = F.regexp_extract("object_key", r"[.]([0-9-]{13})[.]", 1)
+    for early in (True, False):
+        part = lines.where((hour < "2026-03-02-12") if early else (hour >= "2026-03-02-12"))
+        assert part.count()
+        part.write.mode("append").parquet(f"{work}/log_lines.parquet")
+        got = SL.stream_minute_features(spark, work, f"{work}/out").agg(F.sum("rps")).first()[0]
+        assert got == logs.access_log_requests(spark, work).count()
+    waf = spark.read.parquet(f"{sf001}/waf_events.parquet")
+    waf.repartition(3).write.parquet(f"{work}/waf_events.parquet")
+    good = waf.where(F.col("event_ms").isNotNull() & F.col("http_request").isNotNull())
+    assert SF.waf_log_delivery(spark, work, f"{work}/waf").count() == good.count()
