@@ -16,7 +16,7 @@ from struct import pack
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
