@@ -72,10 +72,24 @@ def feature_store_upsert(spark: SparkSession, data_dir: str, table_dir: str | No
     Each merge writes a new complete version beside the last one. Readers take the newest finished
     version (``current_features``), so a merge that fails leaves the table as it was."""
     out = table_dir or new_run_dir(spark, "feature_store_upsert")
-    last = sinks.latest_version(spark, out)
-    current = None if last is None else spark.read.parquet(sinks.version_path(out, last))
-    sinks.write_table(S.upsert_features(current, store_of(spark, data_dir)), sinks.version_path(out, (last or 0) + 1))
-    return current_features(spark, out)
+    return merge_features(out, store_of(spark, data_dir)).drop("change")
+
+
+def merge_features(table_dir: str, batches: DataFrame) -> DataFrame:
+    """Merge newly landed batches into the table at ``table_dir``, publish it as a new version and return
+    it with ``change``: whether a site-minute was 'inserted', 'updated' by a new row, or 'kept'.
+
+    Only the table and the given batches are read. Merging the same batches again keeps every row."""
+    spark, keys = batches.sparkSession, ["site_id", "ts_min_utc"]
+    last = sinks.latest_version(spark, table_dir)
+    current = None if last is None else spark.read.parquet(sinks.version_path(table_dir, last))
+    sinks.write_table(S.upsert_features(current, batches), sinks.version_path(table_dir, (last or 0) + 1))
+    merged = current_features(spark, table_dir)
+    if current is None:
+        return merged.withColumn("change", F.lit("inserted"))
+    before = current.select(*keys, F.col("batch_key").alias("_before"))
+    change = F.when(F.col("_before").isNull(), "inserted").when(F.col("_before") == F.col("batch_key"), "kept").otherwise("updated")
+    return merged.join(before, keys, "left").withColumn("change", change).drop("_before")
 
 
 def current_features(spark: SparkSession, table_dir: str) -> DataFrame:

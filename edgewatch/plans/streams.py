@@ -17,6 +17,12 @@ def stream_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.stream_minute_features(spark, data_dir, new_run_dir(spark, "stream_minute_features"))
 
 
+def stream_minute_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute features with estimated distinct clients (``uniq_ip_est``), whose state doesn't grow in a flood."""
+    minutes = SL.stream_minute_features(spark, data_dir, new_run_dir(spark, "stream_minute_features_approx"), exact=False)
+    return minutes.select("site_id", "ts_min_utc", "rps", F.col("cf_uniq_ip").cast("double").alias("uniq_ip_est"), "cnt_4xx", "cnt_5xx", "cf_rows")
+
+
 def stream_rate_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return SL.stream_rate_alarms(spark, data_dir, new_run_dir(spark, "stream_rate_alarms"))
 

@@ -110,16 +110,17 @@ def request_columns() -> list[str]:
     return [c.split()[0] for c in REQUEST_SCHEMA.split(", ")]
 
 
-def stream_minute_features(spark: SparkSession, data_dir: str, out: str, once: bool = True) -> DataFrame:
+def stream_minute_features(spark: SparkSession, data_dir: str, out: str, once: bool = True, exact: bool = True) -> DataFrame:
     """Minute features as their windows close, appended to ``out/minutes``. A bounded run also returns
-    the windows that are still open; the next run goes on with them."""
+    the windows that are still open; the next run goes on with them. ``exact=False`` estimates distinct
+    clients in state of a fixed size."""
     parse_stream(spark, data_dir, out, once)
-    minutes = minute_feature_stream(request_stream(spark, out))
+    minutes = minute_feature_stream(request_stream(spark, out), exact)
     run_sink(minutes, f"{out}/minutes", f"{out}/_ck/minutes", once=once)
     closed = spark.read.schema(minutes.schema).parquet(f"{out}/minutes")
     if not once:
         return closed
-    return with_open_windows(closed, minute_feature_stream(since_watermark(_landed(spark, out))), ["site_id", "ts_min_utc"])
+    return with_open_windows(closed, minute_feature_stream(since_watermark(_landed(spark, out)), exact), ["site_id", "ts_min_utc"])
 
 
 def stream_rate_alarms(spark: SparkSession, data_dir: str, out: str, limit: int = 500,
