@@ -10,7 +10,7 @@ fingerprint stands under its home keys and visits those of the others. Pairs tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -151,18 +151,20 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         edges = _stored(near.union(lowest).distinct(), folder, f"links-{turn}")
 
 
-def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id``, the smallest ``doc_id`` that can be reached over links.
+def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``keep``, ``fp``, ``root`` and ``component_id``, the smallest ``doc_id`` that
+    can be reached over links. ``root``, the smallest fingerprint of a group, also tells apart groups that
+    share a ``doc_id`` or have none.
 
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Rows without a
     ``doc_id`` belong to groups but never name them. Other columns are ignored.
     """
     folder = new_run_dir(documents.sparkSession, "near-groups")
     prints = per_text(lambda text: fingerprint(text, shingle), T.LongType())
-    marked = _stored(documents.select("doc_id", prints(F.col("text")).alias("fp")), folder, "fingerprints")
+    marked = _stored(documents.select("doc_id", *keep, prints(F.col("text")).alias("fp")), folder, "fingerprints")
     firsts = _stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), folder, "distinct")
     roots = connected(links(firsts, distance), folder)
     rooted = firsts.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = _stored(rooted.join(lowest, "root").select("fp", "component_id"), folder, "members")
-    return marked.join(members, "fp").select("doc_id", "fp", "component_id")
+    members = _stored(rooted.join(lowest, "root").select("fp", "root", "component_id"), folder, "members")
+    return marked.join(members, "fp").select("doc_id", *keep, "fp", "root", "component_id")
