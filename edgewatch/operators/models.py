@@ -1,13 +1,10 @@
 """Detector models per experiment: standardisation, class weights, logistic regressions and
 random forests, plus scoring, threshold selection and model bundles.
 
-Logistic regression: every experiment gets its own small model (a few hundred TRAIN minutes,
-five features). Spark ML fits one model per call, so the fits run as ``applyInPandas`` over
-experiment groups -- all experiments in parallel across executors, each group one experiment's
-TRAIN rows (bounded by its recording windows, not by data volume). The solver is a damped
-Newton iteration on the exact objective, including the variant that penalises the intercept.
-Scoring is back in Spark: coefficients are joined to rows by experiment and applied as an
-expression.
+Logistic regression: every experiment gets its own small model of five features. All models take
+their Newton steps together, and each step sums loss, gradient and curvature over the training rows
+in one aggregation, so one experiment may hold any share of them. Coefficients are joined to rows
+by experiment and applied as an expression.
 
 Random forest: Spark ML's ``RandomForestClassifier`` with balanced class weights.
 """
@@ -18,7 +15,6 @@ import concurrent.futures as cf
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,63 +87,77 @@ def with_weights(train: DataFrame, keys: Sequence[str] = ("experiment_id",)) ->
 LR_COEF_SCHEMA = "experiment_id long, c double, term string, coef double"
 
 
+class Descent:
+    """Damped Newton steps of one model: the best point so far and the next one to evaluate."""
+
+    def __init__(self, strength: float, penalty: np.ndarray):
+        self.strength, self.penalty = strength, penalty
+        self.point, self.step = np.zeros(len(penalty)), np.zeros(len(penalty))
+        self.value, self.slope, self.scale, self.done = np.inf, 0.0, 1.0, False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.point - self.scale * self.step
+
+    def evaluated(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Takes the sums over all rows at ``trial``: goes there if that helps, else tries half the step."""
+        at = self.trial
+        value = self.penalty @ at**2 / 2 + self.strength * loss
+        rounding = 0.0 if np.isinf(self.value) else 1e-12 * (1 + self.value)
+        if value > self.value - 1e-4 * self.scale * self.slope + rounding:
+            self.scale /= 2
+            return
+        gradient = self.penalty * at + self.strength * gradient
+        self.step = np.linalg.solve(np.diag(self.penalty + 1e-12) + self.strength * curvature, gradient)
+        self.point, self.value, self.slope, self.scale = at, value, gradient @ self.step, 1.0
+        if self.slope <= 1e-16 * (1 + value):  # a last full step squares the error that is left
+            self.point, self.done = self.trial, True
+
+
 def fit_logistic(train: DataFrame, strengths: Sequence[float], penalize_intercept: bool,
-                 features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Balanced L2 logistic regression per experiment and strength C.
+                 features: Sequence[str] = MODEL_FEATURES, most_steps: int = 200) -> DataFrame:
+    """Balanced L2 logistic regression per experiment and strength C, the minimiser of
+    1/2 (|w|^2 [+ b^2]) + C * sum of weight * log(1 + exp(-y (w.x + b))).
 
     ``train`` has ``experiment_id``, ``label``, a ``weight`` column and the (already scaled, if
-    wanted) feature columns. Returns one row per experiment, C and term (features, 'intercept')."""
-    feats = list(features)
-    cs = [float(s) for s in strengths]
-
-    # Defined here so that it travels with the task closure instead of by module reference.
-    def newton_logistic(x: np.ndarray, y: np.ndarray, c: np.ndarray, strength: float,
-                         penalize_intercept: bool, iters: int = 200) -> np.ndarray:
-        """Minimise 1/2 (|w|^2 [+ b^2]) + strength * sum c_i log(1 + exp(-y_i (w.x_i + b)))."""
-        xb = np.hstack([x, np.ones((x.shape[0], 1))])
-        reg = np.ones(xb.shape[1])
-        if not penalize_intercept:
-            reg[-1] = 0.0
-
-        def objective(t):
-            m = y * (xb @ t)
-            return 0.5 * np.sum(reg * t * t) + strength * np.sum(c * np.logaddexp(0.0, -m))
-
-        theta = np.zeros(xb.shape[1])
-        f = objective(theta)
-        for _ in range(iters):
-            m = y * (xb @ theta)
-            p = 0.5 * (1.0 + np.tanh(0.5 * m))  # sigmoid(m), stable
-            grad = reg * theta + strength * xb.T @ (c * (p - 1.0) * y)
-            hess = np.diag(reg) + strength * (xb * (c * p * (1.0 - p))[:, None]).T @ xb
-            hess += 1e-12 * np.eye(len(theta))
-            step = np.linalg.solve(hess, grad)
-            t = 1.0
-            while True:
-                cand = theta - t * step
-                fc = objective(cand)
-                if fc <= f - 1e-4 * t * grad @ step or t < 1e-10:
-                    break
-                t *= 0.5
-            theta, f_prev, f = cand, f, fc
-            if np.max(np.abs(t * step)) < 1e-12 * (1.0 + np.max(np.abs(theta))) or abs(f_prev - f) < 1e-15 * max(1.0, abs(f)):
+    wanted) feature columns. Returns one row per experiment, C and term (features, 'intercept').
+    Raises an error if a model has not converged after ``most_steps``."""
+    spark, terms = train.sparkSession, [*features, "intercept"]
+    size, penalty = len(terms), np.array([1.0] * len(features) + [float(penalize_intercept)])
+    upper = list(zip(*np.triu_indices(size)))
+    x = F.array(*(F.col(f).cast("double") for f in features), F.lit(1.0))
+    y = F.when(F.col("label") == 1, 1.0).otherwise(-1.0)
+    rows = train.where("experiment_id IS NOT NULL").select("experiment_id", "weight", y.alias("y"), x.alias("x")).persist()
+    try:
+        experiments = [r.experiment_id for r in rows.select("experiment_id").distinct().collect()]
+        fits = {(e, float(c)): Descent(float(c), penalty) for e in experiments for c in strengths}
+        for _ in range(most_steps):
+            trials = [(e, c, fit.trial.tolist()) for (e, c), fit in fits.items() if not fit.done]
+            if not trials:
                 break
-        return theta
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[feats].to_numpy(dtype=float)
-        y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-        w = pdf["weight"].to_numpy(dtype=float)
-        out = []
-        for s in cs:
-            theta = newton_logistic(x, y, w, s, penalize_intercept)
-            for term, v in zip([*feats, "intercept"], theta):
-                out.append((int(pdf["experiment_id"].iloc[0]), s, term, float(v)))
-        return pd.DataFrame(out, columns=["experiment_id", "c", "term", "coef"])
-
-    return train.select("experiment_id", "label", "weight", *feats).groupBy("experiment_id").applyInPandas(
-        fit, LR_COEF_SCHEMA
-    )
+            points = spark.createDataFrame(trials, "experiment_id long, c double, at array<double>")
+            margin = F.col("y") * sum(F.col("at")[i] * F.col("x")[i] for i in range(size))
+            small = F.exp(-F.abs("margin"))
+            terms_of = rows.join(F.broadcast(points), "experiment_id").withColumn("margin", margin).select(
+                "experiment_id", "c", "x",
+                (F.col("weight") * (F.greatest(-F.col("margin"), F.lit(0.0)) + F.log1p(small))).alias("loss"),
+                (-F.col("weight") * F.col("y") / (1 + F.exp("margin"))).alias("first"),
+                (F.col("weight") * small / (1 + small) ** 2).alias("second"))
+            sums = terms_of.groupBy("experiment_id", "c").agg(
+                F.sum("loss").alias("loss"),
+                F.array(*(F.sum(F.col("first") * F.col("x")[i]) for i in range(size))).alias("gradient"),
+                F.array(*(F.sum(F.col("second") * F.col("x")[int(i)] * F.col("x")[int(j)]) for i, j in upper)).alias("curvature"))
+            for r in sums.collect():
+                curvature = np.zeros((size, size))
+                for (i, j), value in zip(upper, r.curvature):
+                    curvature[i, j] = curvature[j, i] = value
+                fits[r.experiment_id, r.c].evaluated(r.loss, np.array(r.gradient), curvature)
+        if slow := sorted(key for key, fit in fits.items() if not fit.done):
+            raise RuntimeError(f"no convergence after {most_steps} steps for experiment and C: {slow}")
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(e, c, term, float(v)) for (e, c), fit in fits.items() for term, v in zip(terms, fit.point)], LR_COEF_SCHEMA)
 
 
 def logistic_score(rows: DataFrame, coefs: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

@@ -10,7 +10,7 @@ from ..session import new_run_dir
 from ..streaming import decisions as SD
 from ..streaming import firewall as SF
 from ..streaming import logs as SL
-from .training import SERVING_MODEL_FEATURES, serving_model
+from .training import detector_folder, newest_detector
 
 
 def stream_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def stream_waf_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store the serving forest, then score the feature store as a stream with it."""
-    out = new_run_dir(spark, "stream_decisions")
-    serving_model(spark, data_dir).write().overwrite().save(f"{out}/model")
-    return SD.stream_decisions(spark, data_dir, out, f"{out}/model", SERVING_MODEL_FEATURES).orderBy(
+    """Score the feature store as a stream with the published detector."""
+    model, features = newest_detector(spark, detector_folder(spark, data_dir))
+    return SD.stream_decisions(spark, data_dir, new_run_dir(spark, "stream_decisions"), model, features).orderBy(
         F.col("ts_min_utc"))

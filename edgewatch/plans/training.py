@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from ..operators import evaluation as E
 from ..operators import models as M
 from ..operators import store as S
 from ..operators import timeline as TL
-from ..session import materialize, new_run_dir, read_table
+from ..session import materialize, new_run_dir, read_table, shared_root
 from ..sources import sinks
 
 EXP = ["experiment_id"]
@@ -44,7 +47,7 @@ def standardized_fit_of(dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
     train = _train(dataset)
     params = M.zscore_fit(train)
     z = M.zscore_apply(M.with_weights(train), params)
-    return materialize(M.fit_logistic(z, M.LR_STRENGTHS, penalize_intercept=True)), params
+    return M.fit_logistic(z, M.LR_STRENGTHS, penalize_intercept=True), params
 
 
 def lr_standardized_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def lr_standardized_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_fit_of(dataset: DataFrame) -> DataFrame:
     train = M.model_inputs(M.with_weights(_train(dataset)))
-    return materialize(M.fit_logistic(train, [M.RAW_LR_STRENGTH], penalize_intercept=False))
+    return M.fit_logistic(train, [M.RAW_LR_STRENGTH], penalize_intercept=False)
 
 
 def lr_raw_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +230,8 @@ def model_alarms_of(spark: SparkSession, data_dir: str, num_trees: int = 300) ->
     keep = ["batch_key", "experiment_id", "scenario", "ts_min_utc", "rps", "label", "score"]
     both = (rf_s.where(F.col("split") == "ALL").select(*keep).withColumn("detector", F.lit("rf"))
             .unionByName(lr_s.where(F.col("split") == "ALL").select(*keep).withColumn("detector", F.lit("lr"))))
-    scored = both.join(thr, ["experiment_id", "detector"])
+    # without validation rows there is nothing to tune on, so the threshold stays in the middle
+    scored = both.join(thr, ["experiment_id", "detector"], "left").withColumn("threshold", F.coalesce("threshold", F.lit(0.5)))
     rate = store.select(*keep[:-1], F.col("rps").cast("double").alias("score")).withColumns(
         {"detector": F.lit("rate"), "threshold": F.lit(float(S.RATE_LIMIT))})
     models_alarm = scored.withColumn("alarm", (F.col("score") >= F.col("threshold")).cast("int"))
@@ -259,25 +263,43 @@ def final_alarm_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each experiment's forest with its features, threshold and metrics under a timestamped
-    prefix, reload the bundle and rescore VAL and TEST; returns per experiment the bundle path and
-    the largest score difference between the fitted and the reloaded model (0 when faithful)."""
+    """Save each experiment's forest and logistic model with features, threshold and metrics under a
+    timestamped prefix, reload them and rescore VAL and TEST. Returns per experiment and detector the
+    bundle path and the largest difference to the scores of the fitted model (0 when faithful)."""
     dataset = splits_of(spark, data_dir)
-    models = forests_of(dataset)
+    models, coefs = forests_of(dataset), raw_fit_of(dataset)
     rows = dataset.where(F.col("split").isin("VAL", "TEST"))
-    scored = M.forest_score(rows, models, SERVING_MODEL_FEATURES)
-    thr = E.threshold_pr(scored.where(F.col("split") == "VAL"), EXP)
-    out = out_dir or new_run_dir(spark, "model_bundle")
-    root = save_bundles(models, thr, f"{out}/models", "rf")
-    reloaded = M.forest_score(rows, load_bundle(root, models.keys()), SERVING_MODEL_FEATURES)
+    forest = M.forest_score(rows, models, SERVING_MODEL_FEATURES)
+    logistic = M.logistic_score(M.model_inputs(rows), coefs).drop("c")
+    forest_thr = E.threshold_pr(forest.where(F.col("split") == "VAL"), EXP)
+    logistic_thr = E.threshold_pr(logistic.where(F.col("split") == "VAL"), EXP)
+    root = save_bundles(models, forest_thr, f"{out_dir or new_run_dir(spark, 'model_bundle')}/models", "rf")
+    save_logistic(coefs, logistic_thr, root)
+    forest_again = M.forest_score(rows, load_bundle(root, models.keys()), SERVING_MODEL_FEATURES)
+    logistic_again = M.logistic_score(M.model_inputs(rows), load_logistic(spark, root)).drop("c")
+    checked = (_score_differences(forest, forest_again).join(forest_thr, "experiment_id").withColumn("detector", F.lit("rf"))
+               .unionByName(_score_differences(logistic, logistic_again).join(logistic_thr, "experiment_id").withColumn("detector", F.lit("lr"))))
+    return checked.select("experiment_id", "detector", F.lit(root).alias("bundle"), "threshold", "n_minutes", "max_score_diff")
+
+
+def _score_differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Per experiment: minutes, and the largest difference between two scorings of the same rows."""
     keys = ["experiment_id", "split", "batch_key", "ts_min_utc"]
-    a = scored.groupBy(*keys).agg(F.sort_array(F.collect_list("score")).alias("a"))
-    b = reloaded.groupBy(*keys).agg(F.sort_array(F.collect_list("score")).alias("b"))
+    a = one.groupBy(*keys).agg(F.sort_array(F.collect_list("score")).alias("a"))
+    b = other.groupBy(*keys).agg(F.sort_array(F.collect_list("score")).alias("b"))
     diff = a.join(b, keys).select("experiment_id", F.aggregate(
         F.arrays_zip("a", "b"), F.lit(0.0), lambda acc, x: F.greatest(acc, F.abs(x["a"] - x["b"]))).alias("d"))
-    return diff.groupBy("experiment_id").agg(F.max("d").alias("max_score_diff"), F.count(F.lit(1)).alias("n_minutes")).join(
-        thr, "experiment_id").select("experiment_id", F.lit(root).alias("bundle"), "threshold", "n_minutes",
-                                    "max_score_diff")
+    return diff.groupBy("experiment_id").agg(F.max("d").alias("max_score_diff"), F.count(F.lit(1)).alias("n_minutes"))
+
+
+def save_logistic(coefs: DataFrame, metrics: DataFrame, root: str) -> None:
+    """Save the logistic models in a bundle: coefficients by feature, with thresholds and metrics."""
+    sinks.write_table(coefs.join(metrics, "experiment_id", "left"), f"{root}/logistic")
+
+
+def load_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """The coefficients of a bundle's logistic models, as ``logistic_score`` takes them."""
+    return spark.read.parquet(f"{root}/logistic").select("experiment_id", "c", "term", "coef")
 
 
 def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300):
@@ -291,16 +313,38 @@ def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300):
         data.unpersist()
 
 
-def latest_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's newest stored minute scored by the serving forest, with its action tier."""
-    model = serving_model(spark, data_dir)
-    latest = S.latest_minute(read_table(spark, data_dir, "feature_store"))
-    scored = model.transform(M.assemble(latest, SERVING_MODEL_FEATURES))
-    p = vector_to_array_first(scored)
-    return scored.select("site_id", "batch_key", "ts_min_utc", p.alias("p_attack"),
-                         S.decision_of(p).alias("decision"))
+def publish_detector(spark: SparkSession, data_dir: str, folder: str, num_trees: int = 300) -> None:
+    """Fit the serving forest and publish it in ``folder`` as the newest version, with the features it reads.
+    The version counts once all of it is written."""
+    model = f"forest-{uuid.uuid4().hex[:12]}"
+    serving_model(spark, data_dir, num_trees).write().save(f"{folder}/{model}")
+    about = spark.createDataFrame([(model, SERVING_MODEL_FEATURES)], "model string, features array<string>")
+    sinks.write_table(about, sinks.version_path(folder, (sinks.latest_version(spark, folder) or 0) + 1))
+
+
+def newest_detector(spark: SparkSession, folder: str) -> tuple[str, list[str]]:
+    """Path of the forest that was published last in ``folder``, and the features it reads."""
+    last = sinks.latest_version(spark, folder)
+    if last is None:
+        raise FileNotFoundError(f"no detector was published in {folder}")
+    about = spark.read.parquet(sinks.version_path(folder, last)).first()
+    return f"{folder}/{about.model}", about.features
 
 
-def vector_to_array_first(scored: DataFrame):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array("probability")[1]
+def detector_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the detector for the tables in ``data_dir`` is published. The first use fits it; later ones
+    find it there, until ``publish_detector`` puts a newer one beside it."""
+    folder = f"{shared_root(spark)}/edgewatch/detectors/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    if sinks.latest_version(spark, folder) is None:
+        publish_detector(spark, data_dir, folder)
+    return folder
+
+
+def latest_decision(spark: SparkSession, data_dir: str, detectors: str | None = None) -> DataFrame:
+    """Each site's newest stored minute scored by the published detector, with its action tier.
+    ``detectors``: folder it was published in, by default the one for these tables."""
+    path, features = newest_detector(spark, detectors or detector_folder(spark, data_dir))
+    latest = S.latest_minute(read_table(spark, data_dir, "feature_store"))
+    scored = RandomForestClassificationModel.load(path).transform(M.assemble(latest, features))
+    p = vector_to_array("probability")[1]
+    return scored.select("site_id", "batch_key", "ts_min_utc", p.alias("p_attack"), S.decision_of(p).alias("decision"))

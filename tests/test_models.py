@@ -135,3 +135,9 @@ def test_grid_select_and_baseline_report(spark, sf001, tmp_path):
         rt = report[(eid, "TEST")]
         assert (rt.tp, rt.fp, rt.fn, rt.tn) == (np.sum(st & (yt == 1)), np.sum(st & (yt != 1)),
                                                  np.sum(~st & (yt == 1)), np.sum(~st & (yt != 1)))
+
+
+def test_fit_that_does_not_converge_is_an_error(spark, sf001):
+    train = M.model_inputs(M.with_weights(D.training_dataset(spark.read.parquet(f"{sf001}/feature_store.parquet")).where("split = 'TRAIN'")))
+    with pytest.raises(RuntimeError, match="no convergence after 2 steps"):
+        M.fit_logistic(train, [0.1], penalize_intercept=False, most_steps=2)
