@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import present
-from .traffic import entropy_from
+from .traffic import entropy_bits, entropy_from
 
 # Header names whose values are replaced before storage (compared ignoring case, untrimmed).
 SENSITIVE_HEADERS = ("authorization", "cookie")
@@ -47,40 +47,21 @@ def event_minute() -> Column:
     return F.date_trunc("minute", F.timestamp_millis(F.col("event_ms")))
 
 
-def good_records(waf: DataFrame) -> DataFrame:
-    """Records with a time and a request, one per request_id (redelivered copies are identical)."""
-    return waf.where(~is_bad_record()).dropDuplicates(["request_id"])
-
-
-def minute_features_of(records: DataFrame) -> DataFrame:
+def waf_minute_features(waf: DataFrame) -> DataFrame:
     """Per (source_id, minute): distinct non-empty client IPs and country entropy in bits.
 
-    Both counts are two-level aggregations (per client, per country first) so neither a hot
-    client nor a hot minute gathers raw records into one task."""
-    rec = records.select(
-        "source_id",
-        event_minute().alias("ts_min_utc"),
-        F.col("http_request.client_ip").alias("client_ip"),
-        F.col("http_request.country").alias("country"),
-    )
-    ips = (
-        rec.where(present(F.col("client_ip")))
-        .groupBy("source_id", "ts_min_utc", "client_ip").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("source_id", "ts_min_utc").agg(F.count(F.lit(1)).alias("waf_uniq_ip"))
-    )
-    countries = (
-        rec.groupBy("source_id", "ts_min_utc", "country").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("source_id", "ts_min_utc").agg(
-            F.sum(F.when(F.col("country").isNotNull(), F.col("n").cast("double"))).alias("_t"),
-            F.sum(F.when(F.col("country").isNotNull(), F.col("n") * F.log2(F.col("n")))).alias("_nlogn"),
-        )
-    )
-    return countries.join(ips, ["source_id", "ts_min_utc"], "left").select(
-        "source_id", "ts_min_utc",
-        F.coalesce("waf_uniq_ip", F.lit(0)).cast("bigint").alias("waf_uniq_ip"),
-        entropy_from(F.coalesce("_t", F.lit(0.0)), F.col("_nlogn")).alias("waf_geo_entropy"),
-    )
-
-
-def waf_minute_features(waf: DataFrame) -> DataFrame:
-    return minute_features_of(good_records(waf))
+    Redelivered copies are identical, so one record of each request_id counts. Only the fields that
+    matter are shuffled. Records are counted per client and country first, then per value, so neither
+    a hot client nor a hot minute gathers records in one task."""
+    minute = ["source_id", "ts_min_utc"]
+    records = waf.where(~is_bad_record()).select(
+        "request_id", "source_id", event_minute().alias("ts_min_utc"),
+        F.col("http_request.client_ip").alias("client_ip"), F.col("http_request.country").alias("country"),
+    ).dropDuplicates(["request_id"])
+    counted = records.groupBy(*minute, "client_ip", "country").agg(F.count(F.lit(1)).alias("n"))
+    values = counted.select(*minute, "n", F.explode(F.create_map(F.lit("client"), "client_ip", F.lit("country"), "country")).alias("kind", "value"))
+    per_value = values.groupBy(*minute, "kind", "value").agg(F.sum("n").alias("n"))
+    total, nlogn = entropy_bits(F.when((F.col("kind") == "country") & F.col("value").isNotNull(), F.col("n").cast("double")))
+    return per_value.groupBy(*minute).agg(
+        F.count_if((F.col("kind") == "client") & present(F.col("value"))).alias("waf_uniq_ip"), total, nlogn,
+    ).select(*minute, "waf_uniq_ip", entropy_from(F.col("_t"), F.col("_nlogn")).alias("waf_geo_entropy"))
