@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_4xx, is_5xx, present
 from ..functions.timeparse import minute_floor, minutes_between
+from ..session import materialize
 
 FEATURE_COLUMNS = ["rps", "cf_uniq_ip", "cnt_4xx", "cnt_5xx", "cf_rows"]
 
@@ -72,14 +73,23 @@ def site_day_grid(requests: DataFrame, day: str) -> DataFrame:
     return minute_grid(sites, start, minute_floor(end))
 
 
+def only_day(requests: DataFrame, day: str) -> DataFrame:
+    """Requests with minute, client and path left out where they are not of ``day``. Counted per minute, those
+    become one row a site without a minute, which still tells that the site exists."""
+    inside = F.col("ts").between(*day_bounds(day))
+    return requests.select("site_id", "sc_status", *(F.when(inside, F.col(c)).alias(c) for c in ("ts_min_utc", "c_ip", "cs_uri_stem")))
+
+
+def on_day_grid(sparse: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
+    """Minute values from ``only_day`` requests with zeros in silent minutes. The values are stored first, so
+    that the raw lines are read once for both them and the list of sites."""
+    sparse = materialize(sparse)
+    return densify(sparse, site_day_grid(sparse, day), ["site_id"], columns).select("site_id", "ts_min_utc", *columns)
+
+
 def minute_features(requests: DataFrame, day: str) -> DataFrame:
     """Dense per-site, per-minute features over one UTC day; silent minutes are zeros."""
-    start, end = day_bounds(day)
-    in_day = requests.where(F.col("ts").between(start, end))
-    sparse = minute_counts(per_client_counts(in_day, ["site_id"]), ["site_id"])
-    return densify(sparse, site_day_grid(requests, day), ["site_id"], FEATURE_COLUMNS).select(
-        "site_id", "ts_min_utc", *FEATURE_COLUMNS
-    )
+    return on_day_grid(minute_counts(per_client_counts(only_day(requests, day), ["site_id"]), ["site_id"]), day, FEATURE_COLUMNS)
 
 
 def minute_uri_counts(requests: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
@@ -103,38 +113,21 @@ def entropy_from(total: Column, nlogn: Column) -> Column:
     return F.when(total > 0, F.greatest(h, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def uri_entropy(uri_counts: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
-    """Sparse per-minute path entropy (bits) from :func:`minute_uri_counts`."""
-    t, nlogn = entropy_bits(F.col("n").cast("double"))
-    return uri_counts.groupBy(*keys, "ts_min_utc").agg(t, nlogn).select(
-        *keys, "ts_min_utc", entropy_from(F.col("_t"), F.col("_nlogn")).alias("uri_entropy")
-    )
-
-
 def minute_uri_entropy(requests: DataFrame, day: str) -> DataFrame:
     """Path entropy on the dense site-day grid; 0 where a minute has no counted path."""
-    start, end = day_bounds(day)
-    in_day = requests.where(F.col("ts").between(start, end))
-    sparse = uri_entropy(minute_uri_counts(in_day))
-    grid = site_day_grid(requests, day)
-    return densify(sparse, grid, ["site_id"], ["uri_entropy"]).select(
-        "site_id", "ts_min_utc", F.col("uri_entropy").cast("double")
-    )
+    counts = only_day(requests, day).groupBy("site_id", "ts_min_utc", "cs_uri_stem").agg(F.count(F.lit(1)).alias("n"))
+    total, nlogn = entropy_bits(F.when(present(F.col("cs_uri_stem")), F.col("n").cast("double")))
+    sparse = counts.groupBy("site_id", "ts_min_utc").agg(total, nlogn).select(
+        "site_id", "ts_min_utc", entropy_from(F.col("_t"), F.col("_nlogn")).alias("uri_entropy"))
+    return on_day_grid(sparse, day, ["uri_entropy"])
 
 
 def approx_minute_unique_ips(requests: DataFrame, day: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct clients per site-minute; fixed-size state per minute
     however large a flood's client set grows."""
-    start, end = day_bounds(day)
-    in_day = requests.where(F.col("ts").between(start, end))
-    sparse = in_day.groupBy("site_id", "ts_min_utc").agg(
-        F.approx_count_distinct(F.when(present(F.col("c_ip")), F.col("c_ip")), rsd)
-        .cast("double").alias("uniq_ip_est")
-    )
-    grid = site_day_grid(requests, day)
-    return densify(sparse, grid, ["site_id"], ["uniq_ip_est"]).select(
-        "site_id", "ts_min_utc", F.col("uniq_ip_est").cast("double")
-    )
+    sparse = only_day(requests, day).groupBy("site_id", "ts_min_utc").agg(
+        F.approx_count_distinct(F.when(present(F.col("c_ip")), F.col("c_ip")), rsd).cast("double").alias("uniq_ip_est"))
+    return on_day_grid(sparse, day, ["uniq_ip_est"])
 
 
 def serving_feature_table(features: DataFrame, entropy: DataFrame, waf_features: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators import ratelimit as R
 from ..operators import slo as SLO
 from ..operators import traffic as T
 from ..operators.traffic import day_bounds
-from ..session import materialize, new_run_dir, read_table
+from ..session import new_run_dir, read_table
 from ..sources import access_log as A
 from ..sources import sinks
 from ..sources.tables import (
@@ -27,10 +27,9 @@ def requests_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.access_log_requests(read_table(spark, data_dir, "log_lines"))
 
 
-def requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed requests written once to the shared folder, for jobs that read them more than once
-    (the grid's site list and the counts): the raw lines are parsed a single time."""
-    return materialize(requests_of(spark, data_dir))
+def requests_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of the gzip log files under ``folder``, whose paths in it are their object keys."""
+    return A.access_log_requests(A.read_log_files(spark, folder))
 
 
 def access_log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def log_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_features(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> dense per-site, per-minute features over ``day``."""
-    return T.minute_features(requests_once(spark, data_dir), day)
+    return T.minute_features(requests_of(spark, data_dir), day)
 
 
 def minute_uri_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +72,12 @@ def minute_uri_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_uri_entropy(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> path entropy per site-minute of ``day``."""
-    return T.minute_uri_entropy(requests_once(spark, data_dir), day)
+    return T.minute_uri_entropy(requests_of(spark, data_dir), day)
 
 
 def approx_minute_unique_ips(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines -> estimated distinct clients per site-minute of ``day``."""
-    return T.approx_minute_unique_ips(requests_once(spark, data_dir), day)
+    return T.approx_minute_unique_ips(requests_of(spark, data_dir), day)
 
 
 def label_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +104,23 @@ def batch_interval_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.batch_interval_overlap(windows_of(spark, data_dir), intervals_of(spark, data_dir))
 
 
+def stored_manifest(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The files that each window selects, written to ``path`` first: joins to the log lines then know how
+    small the list is."""
+    manifest = log_manifest(spark, data_dir)
+    sinks.write_table(manifest, path)
+    return spark.read.schema(manifest.schema).parquet(path)
+
+
+def listed_requests(spark: SparkSession, data_dir: str, manifest: DataFrame) -> DataFrame:
+    """Requests of the files in ``manifest``; lines of other files are not parsed."""
+    lines = read_table(spark, data_dir, "log_lines").join(manifest.select("object_key"), "object_key", "left_semi")
+    return A.access_log_requests(lines)
+
+
 def built_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = windows_of(spark, data_dir)
-    manifest = B.log_manifest(windows, read_table(spark, data_dir, "log_objects"))
-    return B.log_batch_build(requests_of(spark, data_dir), windows, manifest, intervals_of(spark, data_dir))
+    manifest = stored_manifest(spark, data_dir, new_run_dir(spark, "log_manifest"))
+    return B.log_batch_build(listed_requests(spark, data_dir, manifest), windows_of(spark, data_dir), manifest, intervals_of(spark, data_dir))
 
 
 def log_batch_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,10 +132,10 @@ def log_batch_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     (``rejected/``); returns the published batches."""
     out = out_dir or new_run_dir(spark, "log_batch_build")
     windows = windows_of(spark, data_dir)
-    manifest = B.log_manifest(windows, read_table(spark, data_dir, "log_objects"))
+    manifest = stored_manifest(spark, data_dir, f"{out}/files")
     sinks.write_manifests(B.manifest_documents(windows, manifest), f"{out}/manifests")
     sinks.write_table(rejected_windows(windows), f"{out}/rejected")
-    batches = B.log_batch_build(requests_of(spark, data_dir), windows, manifest, intervals_of(spark, data_dir))
+    batches = B.log_batch_build(listed_requests(spark, data_dir, manifest), windows, manifest, intervals_of(spark, data_dir))
     sinks.publish_batches(batches, f"{out}/batches")
     written = spark.read.schema(batches.schema).parquet(f"{out}/batches")
     return written.select(*batches.columns)
@@ -151,7 +163,7 @@ def waf_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_feature_table(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """log_lines, waf_events -> the seven serving features per site-minute of ``day``."""
-    reqs = requests_once(spark, data_dir)
+    reqs = requests_of(spark, data_dir)
     waf = W.waf_minute_features(read_table(spark, data_dir, "waf_events"))
     return T.serving_feature_table(T.minute_features(reqs, day), T.minute_uri_entropy(reqs, day), waf)
 
@@ -162,7 +174,6 @@ def manifest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-
 def slo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_windows, log_lines -> each window's traffic against the load-test objectives."""
     return SLO.slo_report(requests_of(spark, data_dir), windows_of(spark, data_dir))

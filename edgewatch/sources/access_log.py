@@ -14,7 +14,14 @@ skew-join splitting applies to the (outer) data side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8, split_ws
@@ -40,6 +47,30 @@ def site_of_key(key):
     return F.substring_index(F.substring_index(key, "/", -1), ".", 1)
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all gzip files under ``folder`` as ``(object_key, line_no, line)``: the file's path in the
+    folder, the number of the line from 1, and its raw bytes. A gzip file can't be split, so one task
+    reads each from its first line to its last and numbers them on the way."""
+    root = urlsplit(folder).path.rstrip("/") + "/"
+    key = F.element_at(F.split(F.url_decode("_metadata.file_path"), f"^.*?{re.escape(root)}"), -1)
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.gz").text(folder)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, seen = None, 0
+        for batch in batches:
+            runs, numbers, at = pc.run_end_encode(batch.column("object_key")), [], 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if name != file:
+                    file, seen = name, 0
+                numbers.append(np.arange(seen + 1, seen + 1 + end - at))
+                seen, at = seen + end - at, end
+            if numbers:
+                yield pa.record_batch([batch.column("object_key"), pa.array(np.concatenate(numbers)), batch.column("line")], ["object_key", "line_no", "line"])
+
+    return files.select(key.alias("object_key"), F.col("value").cast("binary").alias("line")).mapInArrow(
+        numbered, "object_key string, line_no long, line binary")
+
+
 def decoded_lines(log_lines: DataFrame) -> DataFrame:
     return log_lines.select(
         "object_key", "line_no", decode_utf8(F.col("line")).alias("text")
