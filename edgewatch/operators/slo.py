@@ -3,10 +3,13 @@ latency and failure rate per traffic kind."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import status_code
+from ..session import materialize
 
 # Latency objectives in milliseconds: overall p95 and p99, and p95 of static assets.
 P95_LIMIT_MS = 3000
@@ -59,26 +62,48 @@ def failed(status: Column) -> Column:
     return code.isNull() | (code >= 400)
 
 
+def exact_percentiles(counted: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """``keys``, ``quantile`` and ``value``: interpolated percentiles of ``ms``, where each row counts ``n`` times.
+
+    Values are counted per range of about 1.5 % first. Only the ranges that hold a wanted rank are
+    then ordered value by value, so no task holds all values of a key."""
+    ranged = counted.where(F.col("ms").isNotNull()).withColumn("range", F.floor(F.log1p("ms") * 64))
+    so_far = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranged.groupBy(*keys, "range").agg(F.sum("n").alias("held")).select(
+        *keys, "range", "held", (F.sum("held").over(so_far) - F.col("held")).alias("before"),
+        F.sum("held").over(Window.partitionBy(*keys)).alias("total"))
+    place = F.col("quantile") * (F.col("total") - 1)
+    wanted = ranges.withColumn("quantile", F.explode(F.array(*map(F.lit, quantiles)))).withColumn("place", place).withColumn(
+        "rank", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place"))))
+    ).where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("held")))
+    in_range = Window.partitionBy(*keys, "range").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    values = ranged.groupBy(*keys, "range", "ms").agg(F.sum("n").alias("n")).join(
+        wanted.select(*keys, "range").distinct(), [*keys, "range"], "left_semi").withColumn("upto", F.sum("n").over(in_range))
+    inside = F.col("rank") - F.col("before")
+    found = wanted.join(values, [*keys, "range"]).where((inside < F.col("upto")) & (inside >= F.col("upto") - F.col("n")))
+    # Each of the two ranks next to the place weighs the more the nearer it is.
+    return found.groupBy(*keys, "quantile").agg(F.sum((1 - F.abs(F.col("place") - F.col("rank"))) * F.col("ms")).alias("value"))
+
+
 def slo_report(requests: DataFrame, windows: DataFrame) -> DataFrame:
     """Per valid batch window: requests of its site in the window against the objectives."""
     kinds = F.create_map(*[F.lit(x) for kv in KIND_OF_SCENARIO.items() for x in kv])
-    w = windows.where(F.col("start_ts") <= F.col("end_ts")).select(
-        "batch_id", "site_id", "start_ts", "end_ts", kinds[F.col("scenario")].alias("kind"))
+    w = windows.where(F.col("start_ts") <= F.col("end_ts"))
     # Identical (site, second, outcome, asset kind, latency) requests are counted first, so a
-    # flood collapses map-side; percentiles then weigh each distinct value by its count.
+    # flood collapses map-side. What is stored has one row per outcome, asset kind and latency of a window.
     r = requests.groupBy(
-        "site_id", "ts", failed(F.col("sc_status")).alias("_failed"),
-        is_static(F.col("cs_uri_stem")).alias("_static"), latency_ms(F.col("time_taken")).alias("ms"),
-    ).agg(F.count(F.lit(1)).alias("_k"))
-    j = w.join(r, (r.site_id == w.site_id) & r.ts.between(w.start_ts, w.end_ts), "left").drop(r.site_id)
-    k = F.coalesce(F.col("_k"), F.lit(0))
-    agg = j.groupBy("batch_id", "kind").agg(
-        F.sum(k).alias("requests"),
-        F.sum(F.when(F.col("_failed"), k).otherwise(0)).alias("_failed"),
-        F.percentile(F.col("ms"), F.lit(0.95), k).alias("p95_ms"),
-        F.percentile(F.col("ms"), F.lit(0.99), k).alias("p99_ms"),
-        F.percentile(F.when(F.col("_static"), F.col("ms")), F.lit(0.95), k).alias("static_p95_ms"),
-    )
+        "site_id", "ts", failed(F.col("sc_status")).alias("failed"),
+        is_static(F.col("cs_uri_stem")).alias("static"), latency_ms(F.col("time_taken")).alias("ms"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    hits = r.join(w.select("batch_id", "site_id", "start_ts", "end_ts"), "site_id").where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
+    counted = materialize(hits.groupBy("batch_id", "failed", "static", "ms").agg(F.sum("n").alias("n")))
+    totals = counted.groupBy("batch_id").agg(F.sum("n").alias("requests"), F.sum(F.when(F.col("failed"), F.col("n")).otherwise(0)).alias("_failed"))
+    every = exact_percentiles(counted, ["batch_id"], [0.95, 0.99]).groupBy("batch_id").agg(
+        F.max(F.when(F.col("quantile") == 0.95, F.col("value"))).alias("p95_ms"),
+        F.max(F.when(F.col("quantile") == 0.99, F.col("value"))).alias("p99_ms"))
+    static = exact_percentiles(counted.where("static"), ["batch_id"], [0.95]).select("batch_id", F.col("value").alias("static_p95_ms"))
+    agg = w.select("batch_id", kinds[F.col("scenario")].alias("kind")).join(totals, "batch_id", "left").join(
+        every, "batch_id", "left").join(static, "batch_id", "left").fillna(0, ["requests", "_failed"])
     rate = F.when(F.col("requests") > 0, F.col("_failed") / F.col("requests")).otherwise(0.0)
     ok = (F.coalesce(F.col("p95_ms") < P95_LIMIT_MS, F.lit(True))
           & F.coalesce(F.col("p99_ms") < P99_LIMIT_MS, F.lit(True))
