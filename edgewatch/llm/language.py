@@ -67,11 +67,12 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     hash of text is lowest. Rows where either is null, or the text has no letter, teach nothing."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("draw"))
     # The lowest hashes are found on the hashes alone, so that no text is shuffled for it, and among those
-    # below a bound that twice as many are expected under, so that no task sorts a whole language.
+    # below a bound that twice as many are expected under, so that no task sorts a whole language. There is
+    # one size a language; sending them to the hashes keeps the hashes of a language apart.
     first = Window.partitionBy("lang").orderBy("draw")
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     low = (F.col("draw") / 2.0**64 + 0.5) * F.col("rows") <= 2 * per_language
-    drawn = usable.select("lang", "draw").join(sizes, "lang").where(low).select("lang", "draw").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language).drop("n")
+    drawn = usable.select("lang", "draw").join(F.broadcast(sizes), "lang").where(low).select("lang", "draw").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language).drop("n")
     rows = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
     counts: dict[str, np.ndarray] = {}
     for lang, _, text in sorted(rows):
