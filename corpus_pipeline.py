@@ -29,11 +29,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest ``doc_id``, and where
     several share it or none has one, the text with the lowest hash. A repeated row stays once."""
-    marked = docs.withColumn("_hash", F.xxhash64("text"))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_hash")
-    firsts = near_groups(marked, shingle=3, distance=2, keep=["_hash"]).groupBy("root").agg(F.min(rank).alias("first"))
-    same = marked["doc_id"].eqNullSafe(F.col("first.doc_id")) & (marked["_hash"] == F.col("first._hash"))
-    return marked.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_row")
+    firsts = near_groups(marked, shingle=3, distance=2, keep=["_row"]).groupBy("root").agg(F.min(rank).alias("first"))
+    return marked.join(firsts.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
