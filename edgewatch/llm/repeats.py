@@ -27,6 +27,8 @@ from ..session import new_run_dir
 _ANCHOR = 24
 #: Bytes of text that are sorted at once.
 _BLOCK = 1 << 20
+#: Bytes of text that are hashed at once; their hashes stay in a core's cache.
+_HASHED = 1 << 15
 #: Anchors that occur more often have their windows filed one by one, each under its own hash and with
 #: another instead of its text, so that no task gets all documents that share a passage.
 CROWDED = 2_000
@@ -55,25 +57,37 @@ def _hashes(raw: np.ndarray, size: int) -> np.ndarray:
     return hashed
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor hash of each run of windows that share an anchor, and where the runs begin, with the
-    number of windows at the end."""
-    count = len(text) - length + 1
-    if count <= 0:
-        return np.zeros(0, "i8"), np.zeros(1, "i8")
-    hashed = _hashes(np.frombuffer(text, "u1"), _ANCHOR)
-    runs, begins = [], []
-    for at in range(0, count, _BLOCK):  # positions fit into the low bits
-        part = hashed[at : at + _BLOCK + length - _ANCHOR]
+def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the anchor hash of each run of windows that share an anchor, and where the runs
+    begin, with the number of windows at the end.
+
+    The texts are hashed as one string, because most are short. Windows across their borders are left out.
+    """
+    raw = np.frombuffer(b"".join(texts), "u1")
+    runs, begins, last = [np.zeros(0, "i8")], [np.zeros(0, "i8")], -1
+    for at in range(0, len(raw) - length + 1, _HASHED):  # positions fit into the low bits
+        part = _hashes(raw[at : at + _HASHED + length - 1], _ANCHOR)
         least, width = part >> np.uint64(24) << np.uint64(24) | np.arange(len(part), dtype="u8"), 1
         while width < length - _ANCHOR + 1:
             step = min(width, length - _ANCHOR + 1 - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         chosen = (least & np.uint64((1 << 24) - 1)).astype("i8")
-        changes = np.flatnonzero(np.diff(chosen, prepend=-1))
+        changes = np.flatnonzero(np.diff(chosen, prepend=last - at))
         runs.append(part[chosen[changes]].view("i8"))
         begins.append(changes + at)
-    return np.concatenate(runs), np.append(np.concatenate(begins), count)
+        last = at + int(chosen[-1])
+    hashes, starts = np.concatenate(runs), np.concatenate(begins)
+    sizes = np.array([len(t) for t in texts], "i8")
+    offsets, counts = np.cumsum(sizes) - sizes, np.maximum(sizes - length + 1, 0)
+    firsts = np.searchsorted(starts, offsets, "right") - 1
+    ends = np.searchsorted(starts, offsets + counts)
+    for offset, count, first, end in zip(offsets.tolist(), counts.tolist(), firsts.tolist(), ends.tolist()):
+        if count:
+            own = np.append(starts[first:end] - offset, count)
+            own[0] = 0
+            yield hashes[first:end], own
+        else:
+            yield hashes[:0], np.zeros(1, "i8")
 
 
 def later_copies(stretches: list[Stretch], length: int) -> list[np.ndarray]:
@@ -169,8 +183,9 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, times = [], [], []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes, counts = np.unique(anchors(text, length)[0], return_counts=True)
+            doc_ids, documents = (c.to_pylist() for c in batch.columns)
+            for doc_id, (runs, _) in zip(doc_ids, anchors(documents, length)):
+                hashes, counts = np.unique(runs, return_counts=True)
                 found.append(hashes)
                 times.append(counts)
                 ids.append(np.full(len(hashes), doc_id, "i8"))
@@ -234,9 +249,8 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
 
 def _stretches(rows: list[tuple], length: int) -> Iterator[Stretch]:
     """Runs of windows whose anchor repeats; without a key where it is crowded."""
-    for doc_id, text, listed in rows:
+    for (doc_id, text, listed), (hashes, begins) in zip(rows, anchors([r[1] for r in rows], length)):
         crowded = {a["anchor"]: a["crowded"] for a in listed}
-        hashes, begins = anchors(text, length)
         for i, anchor in enumerate(hashes.tolist()):
             if (many := crowded.get(anchor)) is not None:
                 yield Stretch(anchor, doc_id, int(begins[i]), text[begins[i] : begins[i + 1] + length - 1], many)
