@@ -90,8 +90,8 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
             yield hashes[:0], np.zeros(1, "i8")
 
 
-def later_copies(stretches: list[Stretch], length: int) -> list[np.ndarray]:
-    """For each stretch, which of its windows begin earlier too. Stretches stand in order of place."""
+def later_copies(stretches: list[Stretch], length: int) -> list[list[tuple[int, int]]]:
+    """For each stretch, the runs of its windows that begin earlier too. Stretches stand in order of place."""
     sizes = np.array([len(s.text) for s in stretches])
     added, last = [], (None, 0)
     for s in stretches:  # the next windows of a document share most of their text with the last
@@ -111,17 +111,27 @@ def later_copies(stretches: list[Stretch], length: int) -> list[np.ndarray]:
         count = len(ranks) - steps[-1]
         ranks = sum((ranks[at : at + count] << np.uint64(i * bits) for i, at in enumerate(reversed(steps))), np.zeros(count, "u8"))
         width = wider
-    windows = np.concatenate([np.arange(e - n, e - length + 1) for e, n in zip(ends, sizes)])
-    ranks = ranks[windows]
+    counts = sizes - length + 1
+    firsts = np.cumsum(counts) - counts
+    within = np.arange(counts.sum()) - np.repeat(firsts, counts)
+    ranks = ranks[np.repeat(ends - sizes, counts) + within]
     order = np.argsort(ranks, kind="stable")
-    places = np.concatenate([np.arange(s.start, s.start + n - length + 1) for s, n in zip(stretches, sizes)])
-    documents = np.repeat([s.doc_id for s in stretches], sizes - length + 1)
+    places = np.repeat([s.start for s in stretches], counts) + within
+    documents = np.repeat([s.doc_id for s in stretches], counts)
     # Of equal suffixes the one before is the nearest smaller position. The same place isn't earlier.
     before, after = order[:-1], order[1:]
     same = (ranks[before] == ranks[after]) & ((documents[before] != documents[after]) | (places[before] != places[after]))
-    copy = np.zeros(len(windows), bool)
+    copy = np.zeros(len(ranks), bool)
     copy[after[same]] = True
-    return np.split(copy, np.cumsum(sizes - length + 1)[:-1])
+    border = np.zeros(len(copy) + 1, bool)
+    border[firsts] = border[-1] = True
+    begins = np.flatnonzero(copy & (border[:-1] | ~np.append(False, copy[:-1])))
+    stops = np.flatnonzero(copy & (border[1:] | ~np.append(copy[1:], False))) + 1
+    owners = np.searchsorted(firsts, begins, "right") - 1
+    runs: list[list[tuple[int, int]]] = [[] for _ in stretches]
+    for owner, begin, stop in zip(owners.tolist(), (begins - firsts[owners]).tolist(), (stops - firsts[owners]).tolist()):
+        runs[owner].append((begin, stop))
+    return runs
 
 
 def _compared(stretches: list[Stretch], length: int) -> Iterator[tuple[Stretch, list[tuple[int, int]]]]:
@@ -138,9 +148,7 @@ def _compared(stretches: list[Stretch], length: int) -> Iterator[tuple[Stretch,
     texts = Counter(key for key, _ in firsts)
     yield from ((s, []) for s in firsts.values() if texts[s.key] == 1)
     if edges := [s for s in firsts.values() if texts[s.key] > 1]:
-        for s, copies in zip(edges, later_copies(edges, length)):
-            changes = np.flatnonzero(np.diff(copies.astype("i1"), prepend=0, append=0)).tolist()
-            yield s, list(zip(changes[::2], changes[1::2]))
+        yield from zip(edges, later_copies(edges, length))
 
 
 _FILED = "key long, doc_id long, start long, windows int, text binary, other long"
@@ -203,16 +211,19 @@ def repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
             rows = [r for r in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))) if r[2]]
             for block in _blocks(_stretches(sorted(rows, key=itemgetter(0)), length), 8 * _BLOCK):
                 times = Counter(s.key for s in block)
-                out = [row for s in block if times[s.key] == 1 for row in _open(s, 0, len(s.text) - length + 1, length)]
+                still_open = [s for s in block if times[s.key] == 1]
                 cuts: list[tuple[int, int, int]] = []
                 for s, copies in _compared([s for s in block if times[s.key] > 1], length):
                     _cut(cuts, s, copies, length)
                     edges = [0, *(e for run in copies for e in run), len(s.text) - length + 1]
                     for a, b in zip(edges[::2], edges[1::2]):
                         if a < b:
-                            out += _open(s, a, b, length)
+                            still_open.append(s._replace(start=s.start + a, text=s.text[a : b + length - 1]))
+                out = [(s.key, s.doc_id, s.start, len(s.text) - length + 1, s.text, None) for s in still_open if not s.crowded]
                 out += [(doc_id, doc_id, start, end - start, None, None) for doc_id, start, end in cuts]
                 yield _table(out, _FILED)
+                for crowded in _blocks((s for s in still_open if s.crowded), _BLOCK):
+                    yield _single_windows(crowded, length)
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts: list[tuple[int, int, int]] = []
@@ -256,14 +267,18 @@ def _stretches(rows: list[tuple], length: int) -> Iterator[Stretch]:
                 yield Stretch(anchor, doc_id, int(begins[i]), text[begins[i] : begins[i + 1] + length - 1], many)
 
 
-def _open(s: Stretch, first: int, end: int, length: int) -> list[tuple]:
-    """Rows that file windows of a stretch to be compared with other batches."""
-    text = s.text[first : end + length - 1]
-    if not s.crowded:
-        return [(s.key, s.doc_id, s.start + first, end - first, text, None)]
-    raw = np.frombuffer(text, "u1")
-    keys, others = (_hashes(r, length).view("i8").tolist() for r in (raw, raw ^ np.uint8(0x5A)))
-    return [(key, s.doc_id, at, 1, None, other) for at, (key, other) in enumerate(zip(keys, others), s.start + first)]
+def _single_windows(stretches: list[Stretch], length: int) -> pa.RecordBatch:
+    """Rows that file every window under its own hash, with another instead of its text."""
+    raw = np.frombuffer(b"".join(s.text for s in stretches), "u1")
+    sizes = np.array([len(s.text) for s in stretches])
+    counts = sizes - length + 1
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    windows = np.repeat(np.cumsum(sizes) - sizes, counts) + within
+    keys, others = (_hashes(r, length)[windows].view("i8") for r in (raw, raw ^ np.uint8(0x5A)))
+    doc_ids, starts = (np.repeat([getattr(s, name) for s in stretches], counts) for name in ("doc_id", "start"))
+    columns = [pa.array(keys), pa.array(doc_ids), pa.array(starts + within), pa.array(np.ones(len(keys), "i4")),
+               pa.nulls(len(keys), pa.binary()), pa.array(others)]
+    return pa.record_batch(columns, ["key", "doc_id", "start", "windows", "text", "other"])
 
 
 def _cut(cuts: list[tuple[int, int, int]], s: Stretch, copies: list[tuple[int, int]], length: int) -> None:
