@@ -12,7 +12,8 @@ Random forest: Spark ML's ``RandomForestClassifier`` with balanced class weights
 from __future__ import annotations
 
 import concurrent.futures as cf
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -204,18 +205,20 @@ def dealt(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     return df.repartition(partitions, F.xxhash64("features", "label")).sortWithinPartitions(F.xxhash64("features", "label"))
 
 
-def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300, seed: int = 42,
-                parallel: int = 4, partitions: int = FIT_PARTITIONS) -> dict[int, RandomForestClassificationModel]:
-    """One Spark ML forest per experiment. Each fit is a distributed Spark job over that
-    experiment's rows; up to ``parallel`` fits run concurrently, each with a small node-statistics
-    buffer so concurrent fits stay within the driver's memory."""
+def fit_forests(train: DataFrame, features: Sequence[str], use: Callable[[int, RandomForestClassificationModel], Any],
+                num_trees: int = 300, seed: int = 42, parallel: int = 4, partitions: int = FIT_PARTITIONS) -> dict[int, Any]:
+    """Fits one Spark ML forest per experiment and returns what ``use`` makes of each.
+
+    ``use`` gets the experiment and its forest as soon as it is fitted, to save it, score with it or sum it
+    up. Forests aren't kept after that, so Spark's driver holds ``parallel`` of them at most. Each fit is a
+    distributed Spark job over that experiment's rows, with a small node-statistics buffer."""
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
     data = data.withColumn("label", binary_label()).persist()
     experiments = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
 
-    def one(eid: int):
+    def one(eid: int) -> tuple[int, Any]:
         rows = dealt(data.where(F.col("experiment_id") == eid), partitions)
-        return eid, forest_estimator(num_trees, seed=seed).fit(rows)
+        return eid, use(eid, forest_estimator(num_trees, seed=seed).fit(rows))
 
     try:
         with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -224,32 +227,32 @@ def fit_forests(train: DataFrame, features: Sequence[str], num_trees: int = 300,
         data.unpersist()
 
 
-def forest_score(rows: DataFrame, models: dict[int, RandomForestClassificationModel],
-                 features: Sequence[str], parallel: int = 4) -> DataFrame:
-    """P(attack) from each experiment's forest for that experiment's rows.
+class ForestScores:
+    """P(attack) of rows by their own experiment's forest, one forest at a time.
 
     A Spark ML model scores a whole DataFrame, and its scoring function carries the model in
     every task, so the experiments are scored as separate jobs rather than one union (whose
     tasks would each carry every model). The rows are written once, partitioned by experiment,
     to the shared folder; each model reads only its experiment's partition and writes that
-    partition's scores; the result is the scores table read back. N experiments cost one pass
-    over ``rows`` plus one read and write of each partition, and the lineage is cut there."""
-    spark = rows.sparkSession
-    run_dir = new_run_dir(spark, "forest_score")
-    rows.where(F.col("experiment_id").isin(list(models))).write.partitionBy("experiment_id").parquet(
-        f"{run_dir}/rows")
-    staged = assemble(spark.read.schema(rows.schema).parquet(f"{run_dir}/rows"), features)
-    keep = [c for c in rows.columns if c != "experiment_id"]
-
-    def one(eid: int) -> None:
-        part = models[eid].transform(staged.where(F.col("experiment_id") == eid))
-        part.select(*keep, vector_to_array("probability")[1].alias("score")).write.parquet(
-            f"{run_dir}/scores/experiment_id={eid}")
-
-    with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(one, sorted(models)))
-    schema = staged.select(*keep, F.lit(0.0).alias("score"), "experiment_id").schema
-    return spark.read.schema(schema).parquet(f"{run_dir}/scores").select(*rows.columns, "score")
+    partition's scores. N experiments cost one pass over the rows plus one read and write of
+    each partition, and the lineage is cut there."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str]):
+        self.spark, self.columns, self.folder = rows.sparkSession, rows.columns, new_run_dir(rows.sparkSession, "forest_score")
+        rows.where("experiment_id IS NOT NULL").write.partitionBy("experiment_id").parquet(f"{self.folder}/rows")
+        self.staged = assemble(self.spark.read.schema(rows.schema).parquet(f"{self.folder}/rows"), features)
+        self.kept = [c for c in rows.columns if c != "experiment_id"]
+
+    def add(self, experiment_id: int, forest: RandomForestClassificationModel) -> None:
+        """Scores the rows of one experiment."""
+        part = forest.transform(self.staged.where(F.col("experiment_id") == experiment_id))
+        part.select(*self.kept, vector_to_array("probability")[1].alias("score")).write.parquet(
+            f"{self.folder}/scores/experiment_id={experiment_id}")
+
+    def table(self) -> DataFrame:
+        """The rows of all experiments added so far, with ``score``."""
+        schema = self.staged.select(*self.kept, F.lit(0.0).alias("score"), "experiment_id").schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/scores").select(*self.columns, "score")
 
 
 def best_by_val_f1(tuned: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import concurrent.futures as cf
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -128,49 +129,54 @@ def _open_delay_at(scored: DataFrame) -> DataFrame:
     )
 
 
-def forests_of(dataset: DataFrame, num_trees: int = 300) -> dict[int, RandomForestClassificationModel]:
-    return M.fit_forests(_train(dataset), SERVING_MODEL_FEATURES, num_trees=num_trees)
+def _forest_summary(experiment_id: int, forest: RandomForestClassificationModel) -> tuple:
+    importances = {f: float(v) for f, v in zip(SERVING_MODEL_FEATURES, forest.featureImportances.toArray())}
+    return experiment_id, forest.getNumTrees, int(forest.totalNumNodes), max(t.depth for t in forest.trees), importances
 
 
 def rf_fit(spark: SparkSession, data_dir: str, num_trees: int = 300) -> DataFrame:
     """One class-balanced forest of ``num_trees`` trees (seed 42) per experiment's TRAIN rows.
     Returns a summary per experiment: trees, nodes, depth and feature importances."""
-    dataset = splits_of(spark, data_dir)
-    models = forests_of(dataset, num_trees)
-    rows = [
-        (int(eid), m.getNumTrees, int(m.totalNumNodes), max(t.depth for t in m.trees),
-         {f: float(v) for f, v in zip(SERVING_MODEL_FEATURES, m.featureImportances.toArray())})
-        for eid, m in sorted(models.items())
-    ]
+    train = _train(splits_of(spark, data_dir))
+    rows = M.fit_forests(train, SERVING_MODEL_FEATURES, _forest_summary, num_trees)
     return spark.createDataFrame(
-        rows, "experiment_id long, num_trees int, total_nodes int, max_depth int, importances map<string,double>"
+        list(rows.values()), "experiment_id long, num_trees int, total_nodes int, max_depth int, importances map<string,double>"
     )
 
 
-def _scored_rf(dataset: DataFrame, rows: DataFrame, num_trees: int = 300) -> DataFrame:
-    return M.forest_score(rows, forests_of(dataset, num_trees), SERVING_MODEL_FEATURES)
+def scored_and_saved(dataset: DataFrame, rows: DataFrame, bundle: str | None = None, num_trees: int = 300) -> DataFrame:
+    """``rows`` with the ``score`` of their experiment's forest, fitted on the TRAIN rows of ``dataset``.
+    Each forest is also saved in ``bundle``, if one is named."""
+    scores = M.ForestScores(rows, SERVING_MODEL_FEATURES)
+
+    def use(experiment_id: int, forest: RandomForestClassificationModel) -> None:
+        scores.add(experiment_id, forest)
+        if bundle:
+            forest.write().save(forest_path(bundle, experiment_id))
+
+    M.fit_forests(_train(dataset), SERVING_MODEL_FEATURES, use, num_trees)
+    return scores.table()
 
 
-def rf_detector_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rf_detector_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_trees: int = 300) -> DataFrame:
     """Fit per-experiment forests, tune each threshold on VAL (best F1 on the PR curve), report
     VAL and TEST quality and the bounded detection delay on VAL, and save the model bundles."""
     dataset = splits_of(spark, data_dir)
-    models = forests_of(dataset)
-    rows = dataset.where(F.col("split").isin("VAL", "TEST"))
-    scored = M.forest_score(rows, models, SERVING_MODEL_FEATURES).persist()
+    out = out_dir or new_run_dir(spark, "rf_detector_train")
+    bundle = new_bundle(f"{out}/models", "rf")
+    scored = scored_and_saved(dataset, dataset.where(F.col("split").isin("VAL", "TEST")), bundle, num_trees).persist()
     thr = E.threshold_pr(scored.where(F.col("split") == "VAL"), EXP)
     from .store import split_report
     report = split_report(scored.select("experiment_id", "split", "ts_min_utc", "label", "score"), thr)
     val = scored.where(F.col("split") == "VAL").join(thr.select("experiment_id", "threshold"), "experiment_id")
     delay = _bounded_delay_at(val)
-    out = out_dir or new_run_dir(spark, "rf_detector_train")
     result = report.join(delay.withColumn("split", F.lit("VAL")), ["experiment_id", "split"], "left").select(
         "experiment_id", "split", "threshold", "precision", "recall", "f1", "accuracy", "pr_auc", "roc_auc",
         "delay_min",
     )
     sinks.write_table(result, f"{out}/metrics")
     written = spark.read.parquet(f"{out}/metrics")
-    save_bundles(models, written, f"{out}/models", "rf")
+    describe_bundle(bundle, written)
     scored.unpersist()
     return written
 
@@ -185,27 +191,29 @@ def _bounded_delay_at(scored: DataFrame) -> DataFrame:
     return first.select("experiment_id", ((F.unix_seconds("_f") - F.unix_seconds("_s")) / 60.0).alias("delay_min"))
 
 
-def save_bundles(models: dict[int, RandomForestClassificationModel], metrics: DataFrame, prefix: str,
-                 tag: str) -> str:
-    """Save each model with its feature list, thresholds and metrics under
-    ``<prefix>/<tag>_<UTC stamp>/experiment=<id>/``."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    root = f"{prefix}/{tag}_{stamp}"
-    with cf.ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda item: item[1].write().overwrite().save(f"{root}/experiment={item[0]}/model"),
-                      models.items()))
+def new_bundle(prefix: str, tag: str) -> str:
+    """Path of a new bundle of models: ``<prefix>/<tag>_<UTC stamp>``."""
+    return f"{prefix}/{tag}_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%SZ')}"
+
+
+def forest_path(bundle: str, experiment_id: int) -> str:
+    return f"{bundle}/experiment={experiment_id}/model"
+
+
+def describe_bundle(bundle: str, metrics: DataFrame) -> None:
+    """Adds the feature list, thresholds and metrics of each experiment's forest to a bundle."""
     meta = metrics.groupBy("experiment_id").agg(
         F.to_json(F.collect_list(F.struct(*[c for c in metrics.columns if c != "experiment_id"]))).alias("metrics")
     ).withColumn("features", F.lit(",".join(SERVING_MODEL_FEATURES)))
-    meta.write.mode("overwrite").partitionBy("experiment_id").json(f"{root}/meta")
-    return root
+    meta.write.mode("overwrite").partitionBy("experiment_id").json(f"{bundle}/meta")
 
 
-def load_bundle(root: str, experiment_ids) -> dict[int, RandomForestClassificationModel]:
-    ids = [int(e) for e in experiment_ids]
+def score_with_bundle(rows: DataFrame, bundle: str, experiment_ids: Iterable[int]) -> DataFrame:
+    """``rows`` with the ``score`` of their experiment's saved forest. Up to four are loaded at a time."""
+    scores = M.ForestScores(rows, SERVING_MODEL_FEATURES)
     with cf.ThreadPoolExecutor(max_workers=4) as pool:
-        loaded = pool.map(lambda e: RandomForestClassificationModel.load(f"{root}/experiment={e}/model"), ids)
-        return dict(zip(ids, loaded))
+        list(pool.map(lambda e: scores.add(e, RandomForestClassificationModel.load(forest_path(bundle, e))), experiment_ids))
+    return scores.table()
 
 
 def _alarm_thresholds(dataset: DataFrame, rf_scores: DataFrame, lr_scores: DataFrame) -> DataFrame:
@@ -220,11 +228,10 @@ def model_alarms_of(spark: SparkSession, data_dir: str, num_trees: int = 300) ->
     model ('lr'), each with its VAL-tuned threshold, plus the rate rule ('rate')."""
     store = read_table(spark, data_dir, "feature_store")
     dataset = materialize(D.training_dataset(store))
-    models = forests_of(dataset, num_trees)
     lr = raw_fit_of(dataset)
     every = store.withColumn("split", F.lit("ALL"))
     minutes = every.unionByName(dataset.where(F.col("split") == "VAL"))
-    rf_s = M.forest_score(minutes, models, SERVING_MODEL_FEATURES)
+    rf_s = scored_and_saved(dataset, minutes, num_trees=num_trees)
     lr_s = M.logistic_score(M.model_inputs(minutes), lr).drop("c")
     thr = _alarm_thresholds(dataset, rf_s, lr_s)
     keep = ["batch_key", "experiment_id", "scenario", "ts_min_utc", "rps", "label", "score"]
@@ -262,20 +269,22 @@ def final_alarm_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "experiment_id", "detector", "minute_global", "scenario", "ts_min_utc", "rps", "label")
 
 
-def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_trees: int = 300) -> DataFrame:
     """Save each experiment's forest and logistic model with features, threshold and metrics under a
     timestamped prefix, reload them and rescore VAL and TEST. Returns per experiment and detector the
     bundle path and the largest difference to the scores of the fitted model (0 when faithful)."""
     dataset = splits_of(spark, data_dir)
-    models, coefs = forests_of(dataset), raw_fit_of(dataset)
+    coefs = raw_fit_of(dataset)
+    root = new_bundle(f"{out_dir or new_run_dir(spark, 'model_bundle')}/models", "rf")
     rows = dataset.where(F.col("split").isin("VAL", "TEST"))
-    forest = M.forest_score(rows, models, SERVING_MODEL_FEATURES)
+    forest = scored_and_saved(dataset, rows, root, num_trees)
     logistic = M.logistic_score(M.model_inputs(rows), coefs).drop("c")
     forest_thr = E.threshold_pr(forest.where(F.col("split") == "VAL"), EXP)
     logistic_thr = E.threshold_pr(logistic.where(F.col("split") == "VAL"), EXP)
-    root = save_bundles(models, forest_thr, f"{out_dir or new_run_dir(spark, 'model_bundle')}/models", "rf")
+    describe_bundle(root, forest_thr)
     save_logistic(coefs, logistic_thr, root)
-    forest_again = M.forest_score(rows, load_bundle(root, models.keys()), SERVING_MODEL_FEATURES)
+    fitted = [r.experiment_id for r in coefs.select("experiment_id").distinct().collect()]
+    forest_again = score_with_bundle(rows, root, fitted)
     logistic_again = M.logistic_score(M.model_inputs(rows), load_logistic(spark, root)).drop("c")
     checked = (_score_differences(forest, forest_again).join(forest_thr, "experiment_id").withColumn("detector", F.lit("rf"))
                .unionByName(_score_differences(logistic, logistic_again).join(logistic_thr, "experiment_id").withColumn("detector", F.lit("lr"))))

@@ -43,7 +43,14 @@ def minutes(spark):
 
 @pytest.fixture(scope="module")
 def forests(minutes):
-    return M.fit_forests(minutes.where("split = 'TRAIN'"), FEATURES, num_trees=20)
+    return M.fit_forests(minutes.where("split = 'TRAIN'"), FEATURES, lambda experiment_id, forest: forest, num_trees=20)
+
+
+def scored_by(rows, forests):
+    scores = M.ForestScores(rows, FEATURES)
+    for experiment_id, forest in forests.items():
+        scores.add(experiment_id, forest)
+    return scores.table()
 
 
 def test_one_forest_per_experiment(forests):
@@ -53,7 +60,7 @@ def test_one_forest_per_experiment(forests):
 
 def test_held_out_minutes_scored_by_own_model(minutes, forests):
     held = minutes.where("split = 'TEST'")
-    scored = M.forest_score(held, forests, FEATURES)
+    scored = scored_by(held, forests)
     assert scored.count() == held.count()
     # every feature column reads back, with a missing cf_rows filled from rps
     assert scored.select(*FEATURES).dropna().count() == held.count()
@@ -64,10 +71,10 @@ def test_held_out_minutes_scored_by_own_model(minutes, forests):
 
 def test_bundle_round_trip_is_exact(spark, minutes, forests, tmp_path):
     metrics = spark.createDataFrame([(1, 0.5), (2, 0.5)], "experiment_id long, threshold double")
-    root = training.save_bundles(forests, metrics, str(tmp_path), "rf")
-    reloaded = training.load_bundle(root, forests)
-    a = M.forest_score(minutes, forests, FEATURES).select("experiment_id", "ts_min_utc", "score")
-    b = M.forest_score(minutes, reloaded, FEATURES).select("experiment_id", "ts_min_utc", F.col("score").alias("s2"))
+    root = training.new_bundle(str(tmp_path), "rf")
+    a = training.scored_and_saved(minutes, minutes, root, num_trees=20).select("experiment_id", "ts_min_utc", "score")
+    training.describe_bundle(root, metrics)
+    b = training.score_with_bundle(minutes, root, forests).select("experiment_id", "ts_min_utc", F.col("score").alias("s2"))
     diff = a.join(b, ["experiment_id", "ts_min_utc"]).agg(F.max(F.abs(F.col("score") - F.col("s2")))).first()[0]
     assert diff == 0.0
     meta = spark.read.json(f"{root}/meta")
@@ -76,6 +83,12 @@ def test_bundle_round_trip_is_exact(spark, minutes, forests, tmp_path):
 
 def test_experiment_without_rows_scores_nothing(minutes, forests):
     only_first = minutes.where("experiment_id = 1")
-    scored = M.forest_score(only_first, forests, FEATURES)
+    scored = scored_by(only_first, forests)
     assert scored.count() == only_first.count()
     assert {r.experiment_id for r in scored.select("experiment_id").distinct().collect()} == {1}
+
+
+def test_forests_are_dropped_once_used(minutes):
+    """What is returned is what was made of each forest, not the forests."""
+    made = M.fit_forests(minutes.where("split = 'TRAIN'"), FEATURES, lambda experiment_id, forest: forest.getNumTrees + experiment_id, num_trees=3)
+    assert made == {1: 4, 2: 5}
