@@ -282,11 +282,13 @@ def _single_windows(stretches: list[Stretch], length: int) -> pa.RecordBatch:
 
 
 def _cut(cuts: list[tuple[int, int, int]], s: Stretch, copies: list[tuple[int, int]], length: int) -> None:
-    """Adds the bytes that later copies cover, joined with those just before."""
+    """Adds the bytes that later copies cover, joined with the last ones where they meet. Copies come in any
+    order, so the last ones may reach further."""
     for a, b in copies:
         start, end = s.start + a, s.start + b + length - 1
         if cuts and cuts[-1][0] == s.doc_id and cuts[-1][1] <= start <= cuts[-1][2]:
-            start = cuts.pop()[1]
+            _, start, reached = cuts.pop()
+            end = max(end, reached)
         cuts.append((s.doc_id, start, end))
 
 

@@ -34,3 +34,13 @@ def test_later_copies_go_and_first_ones_stay(spark, crowded, monkeypatch):
         assert all(a["end"] < b["start"] for a, b in zip(row["cuts"], row["cuts"][1:]))
     assert not got
     assert repeats.repeated_passages(documents(spark, texts).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 3, 5, 6])
+@pytest.mark.parametrize("overlap", [50, 130])
+def test_a_short_copy_inside_a_long_one_leaves_it_whole(spark, seed, overlap):
+    passage = prose(1000 + seed, 400)[:1200]
+    texts = [passage[:600] + prose(2000 + seed, 40), prose(3000 + seed, 40) + passage[600 - overlap :], passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.repeated_passages(docs).collect()}
+    assert got == {i: kept for i, (_, kept) in enumerate(expected(texts))}
