@@ -23,6 +23,8 @@ _FEATURES = 1 << 16
 #: Bytes whose features are weighed at once.
 _CHUNK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
+#: The same for Spark, with characters that are newer than its tables.
+_SPARK_LETTER = r"[\p{L}\p{Nl}\p{No}\p{Cn}]"
 UNKNOWN = "und"
 RESULT = "struct<lang: string, score: double, ambiguous: boolean>"
 _TYPE = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
@@ -62,17 +64,24 @@ def _raw(text: str) -> bytes:
     return b" " + text.lower().encode() + b"  "
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
+    return F.coalesce(text.rlike(_SPARK_LETTER), F.lit(False))
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of at most ``per_language`` texts of each language, those whose
     hash of text is lowest. Rows where either is null, or the text has no letter, teach nothing."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", F.xxhash64("text").alias("draw"))
     # The lowest hashes are found on the hashes alone, so that no text is shuffled for it, and among those
-    # below a bound that twice as many are expected under, so that no task sorts a whole language. There is
-    # one size a language; sending them to the hashes keeps the hashes of a language apart.
+    # below a bound that twice as many are expected under, so that no task sorts a whole language. Copies
+    # go first: the bound must follow from the number of different texts. There is one size a language;
+    # sending them to the hashes keeps the hashes of a language apart.
     first = Window.partitionBy("lang").orderBy("draw")
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    low = (F.col("draw") / 2.0**64 + 0.5) * F.col("rows") <= 2 * per_language
-    drawn = usable.select("lang", "draw").join(F.broadcast(sizes), "lang").where(low).select("lang", "draw").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language).drop("n")
+    hashes = usable.select("lang", "draw").distinct()
+    sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    low = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * per_language
+    drawn = hashes.join(F.broadcast(sizes), "lang").where(low).select("lang", "draw", F.row_number().over(first).alias("n")).where(F.col("n") <= per_language).drop("n")
     rows = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
     counts: dict[str, np.ndarray] = {}
     for lang, _, text in sorted(rows):
