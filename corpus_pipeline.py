@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewatch.llm.contamination import benchmark_hits
-from edgewatch.llm.language import UNKNOWN, fit_languages, language
+from edgewatch.llm.language import UNKNOWN, fit_languages, has_letter, language
 from edgewatch.llm.packing import pack
 from edgewatch.llm.secrets import masked
 from edgewatch.llm.simhash import near_groups
@@ -21,9 +21,9 @@ from edgewatch.session import new_run_dir, read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents in no language: null texts and those without a letter. The language found
-    is filled in where ``lang`` is null."""
-    found = docs.withColumn("_found", language(docs, fit_languages(docs))["lang"])
-    return found.where(F.col("_found") != UNKNOWN).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    is filled in where ``lang`` is null; it stays null if no document tells of any language."""
+    found = docs.withColumn("_found", F.nullif(language(docs, fit_languages(docs))["lang"], F.lit(UNKNOWN)))
+    return found.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
