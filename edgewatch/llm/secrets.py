@@ -1,19 +1,20 @@
 """Finds credentials in texts, also where they are encoded, and masks them.
 
 Texts are searched as they stand, then layer by layer: a worklist unwraps percent and backslash escapes,
-base64 and compressed data inside it until nothing new appears. A layer that was met before is not
-searched again, so data that decodes to itself ends. Finds in a layer are reported at the place in
-the original text that they were decoded from.
+base64 and compressed data inside it until nothing new appears. A decoded layer has one character for each
+byte, so that data inside it stays whole. A layer that was met before at the same place is not searched
+again, so data that decodes to itself ends. Finds in a layer are reported at the place in the original
+text that they were decoded from; in base64 over several lines, these are the lines that hold them.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import types as T
@@ -25,12 +26,18 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-#: Shorter runs can't hold the shortest credential of 16 characters.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
-_COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+_ESCAPE = re.compile(r"""(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[bfnrt"'/\\]""")
+_CONTROLS = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t"}
+#: Base64, also over several lines. Shorter runs can't hold the shortest credential of 16 characters.
+_LEAST = 22
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}" % _LEAST)
+_LINE = re.compile("[A-Za-z0-9+/_=-]+")
+#: How gzip and zlib data begins.
+_COMPRESSED = re.compile("\x1f\x8b|x[\x01\x5e\x9c\xda]")
+#: Compressed bytes that are read at once.
+_READ = 1 << 12
 #: Decompressed data is searched in parts of so many bytes, each with the end of the one before.
-_PART, _OVERLAP = 1 << 20, 1 << 12
+_PART, _OVERLAP = 1 << 24, 1 << 12
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
@@ -55,9 +62,11 @@ def _unescaped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
     for escape in _ESCAPE.finditer(text):
         raw = escape[0]
         if raw[0] == "%":
-            new = bytes.fromhex(raw.replace("%", "")).decode(errors="replace")
-        else:
+            new = bytes.fromhex(raw.replace("%", "")).decode("latin-1")
+        elif len(raw) > 2:
             new = chr(int(raw[2:], 16))
+        else:
+            new = _CONTROLS.get(raw[1], raw[1])
         out += text[at : escape.start()], new
         length += escape.start() - at
         begins += length, length + len(new)
@@ -76,52 +85,92 @@ def _unescaped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
     yield "".join(out) + text[at:], outer
 
 
-def _parts(data: bytes) -> Iterator[bytes]:
-    """The data, or what it decompresses to, in parts."""
-    if not data.startswith(_COMPRESSED):
-        yield data
-        return
-    unzip, tail = zlib.decompressobj(47), b""
-    while data and not unzip.eof:
+def _inflated(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """What the data from ``at`` on decompresses to, piece by piece, and where the input read so far ends."""
+    unzip = zlib.decompressobj(47)
+    while at < len(data) and not unzip.eof:
+        piece = data[at : at + _READ]
         try:
-            part = unzip.decompress(data, _PART)
+            out = unzip.decompress(piece)
         except zlib.error:
             return
-        yield tail + part
-        data, tail = unzip.unconsumed_tail, part[-_OVERLAP:]
+        at += len(piece) - len(unzip.unused_data)
+        yield out, at
+
+
+def _decompressed(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+    """What compressed data anywhere in the text holds, in parts."""
+    data = b""
+    for header in _COMPRESSED.finditer(text):
+        data = data or text.encode("latin-1", "replace")
+        end = 0
+        for _, end in _inflated(data, header.start()):
+            pass
+        if not end:
+            continue
+        where, held = place(header.start(), end), bytearray()
+        for out, at in _inflated(data, header.start()):
+            held += out
+            if held and (len(held) >= _PART or at == end):
+                yield held.decode("latin-1"), lambda start, end, where=where: where
+                del held[:-_OVERLAP]
+
+
+def _decoded(text: str, lines: list[tuple[int, int]], place: Place) -> tuple[str, Place]:
+    """The base64 data in these lines of the text."""
+    parts = [text[a:b].rstrip("=") for a, b in lines]
+    begins = [0, *accumulate(map(len, parts))]
+    letters = "".join(parts).replace("-", "+").replace("_", "/")
+    letters = letters[: len(letters) - (len(letters) % 4 == 1)]  # a single letter more holds no byte
+
+    def outer(start: int, end: int) -> tuple[int, int]:
+        first, last = (bisect_right(begins, letter) - 1 for letter in (start * 4 // 3, (end - 1) * 4 // 3 + 1))
+        return place(lines[first][0], lines[last][1])
+
+    return base64.b64decode(letters + "=" * (-len(letters) % 4)).decode("latin-1"), outer
 
 
 def _unwrapped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
-    """Texts inside base64 runs, compressed or not."""
+    """What base64 runs hold. Over several lines, a run may be one piece of data, one for each line, or have
+    others before it: all its lines, each line, and lines of one length with the next are decoded."""
     for run in _BASE64.finditer(text):
-        letters = run[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(letters) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(letters + "=" * (-len(letters) % 4))
-        except binascii.Error:
+        lines = [line.span() for line in _LINE.finditer(text, *run.span())]
+        sizes = [b - a for a, b in lines]
+        yield _decoded(text, lines, place)
+        if len(lines) == 1:
             continue
-        where = place(*run.span())
-        for part in _parts(data):
-            yield part.decode(errors="replace"), lambda start, end, where=where: where
+        begin = 0
+        for i, size in enumerate(sizes):
+            if size >= _LEAST:
+                yield _decoded(text, lines[i : i + 1], place)
+            if i + 1 == len(sizes) or sizes[i + 1] != size:
+                stop = i + 2 if i + 1 < len(sizes) and sizes[i + 1] < size else i + 1
+                if stop - begin > 1 and size >= _LEAST:
+                    yield _decoded(text, lines[begin:stop], place)
+                begin = i + 1
+
+
+def _layers(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+    for unwrap in (_unescaped, _decompressed, _unwrapped):
+        yield from unwrap(text, place)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end (code points, end exclusive) of every find, and whether it had to be decoded."""
     plain = set(plain_finds(text))
     decoded: set[tuple[int, int, int]] = set()
-    met, work = {text}, [(text, lambda start, end: (start, end))]
+    # Layers are unwrapped depth first, so that few are held at once.
+    met, work = set(), [_layers(text, lambda start, end: (start, end))]
     while work:
-        layer, place = work.pop()
-        for unwrap in (_unescaped, _unwrapped):
-            for inner, inner_place in unwrap(layer, place):
-                if inner in met:
-                    continue
-                met.add(inner)
-                work.append((inner, inner_place))
-                for start, kind, end in plain_finds(inner):
-                    begin, stop = inner_place(start, end)
-                    decoded.add((begin, kind, stop))
+        inner, place = next(work[-1], (None, None))
+        if inner is None:
+            work.pop()
+        elif inner and (layer := (hash(inner), place(0, len(inner)))) not in met:
+            met.add(layer)
+            work.append(_layers(inner, place))
+            for start, kind, end in plain_finds(inner):
+                begin, stop = place(start, end)
+                decoded.add((begin, kind, stop))
     return [(KINDS[kind], start, end, (start, kind, end) not in plain) for start, kind, end in sorted(plain | decoded)]
 
 
