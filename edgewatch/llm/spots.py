@@ -1,7 +1,8 @@
 """Fingerprints texts by their spot signatures.
 
 A spot is a common word such as "the" or "de" with the chain of content words that follows it. Spots
-hang on the prose of a text, not on menus or layout. A fingerprint is the set of a text's spots. Two
+hang on the prose of a text, not on menus or layout. Where no common word has come for a while, as in
+tables and other languages, every chain of content words is a spot. A fingerprint is the set of a text's spots. Two
 fingerprints are as alike as their sets (Jaccard). Sets of very different sizes can't be alike, so
 they are parted by size and most comparisons end early.
 """
@@ -25,23 +26,40 @@ ANCHORS = frozenset(w.encode() for w in (
     "als con del el las los no para por se su y").split())
 #: Content words in a spot.
 CHAIN = 2
+#: Words after a common word in which chains of their own are no spots.
+_REACH = 4
+#: Longer words that aren't ASCII are taken as writing without blanks, such as Chinese.
+_LONGEST = 20
 #: Hex digits of a spot in a fingerprint.
 _DIGITS = 10
 
 
+def _words(text: str | None) -> Iterator[bytes]:
+    """The words of the text; writing without blanks as pairs of characters."""
+    for word in plain_words(text):
+        if len(word) > _LONGEST and not word.isascii() and len(letters := word.decode()) > _LONGEST:
+            yield from (letters[i : i + 2].encode() for i in range(len(letters) - 1))
+        else:
+            yield word
+
+
 def spots(text: str | None) -> str:
-    """The fingerprint: the distinct spots of the text as hex digits, ascending. A text without any has
-    one spot made of all its characters, so equal texts are alike and others are not."""
-    words = plain_words(text)
-    content = [i for i, w in enumerate(words) if w not in ANCHORS]
-    found, following = set(), 0
+    """The fingerprint: the distinct spots of the text as hex digits, ascending. What makes a spot stands
+    close to it, so an edit leaves the others. A text with too few words for any has one spot made of all
+    its characters."""
+    words = list(_words(text))
+    content = [w for w in words if w not in ANCHORS]
+    found, following, last = set(), 0, -_REACH - 1
     for at, word in enumerate(words):
+        if following + CHAIN > len(content):
+            break
         if word in ANCHORS:
-            while following < len(content) and content[following] < at:
-                following += 1
-            if following + CHAIN > len(content):
-                break
-            found.add(b" ".join([word, *(words[i] for i in content[following : following + CHAIN])]))
+            found.add(b" ".join([word, *content[following : following + CHAIN]]))
+            last = at
+        else:
+            if at - last > _REACH:
+                found.add(b" ".join(content[following : following + CHAIN]))
+            following += 1
     found = found or {(text or "").encode()}
     return "".join(sorted({blake2b(s, digest_size=_DIGITS // 2).hexdigest() for s in found}))
 

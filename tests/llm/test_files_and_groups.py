@@ -150,3 +150,15 @@ def test_spot_fingerprints_of_documents_and_their_edits(spark):
     assert spots.compare_with_next(documents(spark, texts).limit(0)).count() == 0
     alone = spots.compare_with_next(documents(spark, ["of a lonely text"])).collect()
     assert len(alone) == 1 and alone[0]["near_next"] == 1
+
+
+def test_edited_texts_without_common_words_stay_alike():
+    draw = random.Random(6)
+    table = " ".join(f"x{draw.randrange(10**6)}" for _ in range(56))
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(90))
+    following = "the end of a story and the start of another one " * 9
+    # Of the six words, an edit leaves two pairs of five and adds three.
+    for text, least in ((table, 0.3), (chinese, 0.3), ("one two three four five six", 0.25)):
+        for edit in (spots.edited(text, following), "the new " + text, text + " more"):
+            assert spots.likeness(spots.spots(text), spots.spots(edit)) >= least, (text, edit)
+        assert spots.likeness(spots.spots(text), spots.spots(following)) == 0
