@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir, read_table
 from .contamination import benchmark_hits
+from .infill import fill_in_middle, restored
 from .language import fit_languages, language
 from .licenses import license_places
 from .packing import pack
+from .pieces import piece_ids, piece_text
 from .repeats import repeated_passages
 from .secrets import secret_spans
 from .simhash import near_groups
@@ -102,3 +104,18 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
     return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("cuts").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with hashes of the result and of the text rebuilt from it."""
+    documents = read_table(spark, data_dir, "documents")
+    made = documents.select("doc_id", fill_in_middle(F.col("doc_id"), F.col("text")).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                       _sha256(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, with their number, and the text decoded from them."""
+    ids = read_table(spark, data_dir, "documents").select("doc_id", piece_ids(F.col("text")).alias("ids"))
+    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      _sha256(piece_text(F.col("ids"))).alias("decoded_sha256"))
