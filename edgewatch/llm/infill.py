@@ -93,7 +93,7 @@ def fill_in_middle(doc_id: Column, text: Column, seed: int = 1, plain: int = 10,
         sizes, chars, places = cut_places(texts, draws[:, :2])
         rows = []
         for text, n, (first, second), at, (_, _, third, fourth) in zip(
-                texts.to_pylist(), sizes.tolist(), chars.tolist(), places.tolist(), draws.tolist(), strict=True):
+                (t.as_py() for t in texts), sizes.tolist(), chars.tolist(), places.tolist(), draws.tolist(), strict=True):
             if not text or third % 100 >= 100 - plain or _MARK.search(text):
                 rows.append((n, "plain", None, None, text))
             else:
@@ -116,7 +116,7 @@ def restored(output: Column, form: Column) -> Column:
     """The text that ``fill_in_middle`` made ``output`` of."""
 
     def run(outputs: pa.Array, forms: pa.Array) -> pa.Array:
-        rows = zip(outputs.cast(pa.large_binary()).to_pylist(), forms.to_pylist(), strict=True)
+        rows = zip((o.as_py() for o in outputs.cast(pa.binary())), forms.to_pylist(), strict=True)
         return pa.array((_rebuilt(*row) for row in rows), pa.string(), size=len(outputs))
 
     return F.arrow_udf(run, "string")(output, form)

@@ -12,7 +12,8 @@ import hashlib
 import os
 import re
 from functools import lru_cache
-from itertools import groupby
+from math import inf
+from operator import add
 from struct import pack
 
 import ahocorasick
@@ -46,11 +47,11 @@ class PieceEncoder(dict):
         for piece in self.ids:
             self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
-        # Runs can be encoded one by one unless a token reaches from a word over the blank after it.
-        self.apart = not any(re.search(f"[^{_BLANK}]{_BLANK}", piece) for piece in self.ids)
-        self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]  # for characters without a piece
+        self.pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.packed = {p.id_to_piece(i): pack("<I", i) for i in range(p.get_piece_size())}
+        # Texts can be parted before blanks unless a token reaches from a word over the blank after it.
+        self.apart = not any(pair[1] == _BLANK != pair[0] for pair in self.pairs)
         self.begin, self.end = pack("<I", p.bos_id()), pack("<I", p.eos_id())
-        self.alphabet = {c for piece in self.ids for c in piece}
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
 
     def encode(self, text: str) -> bytes:
@@ -62,14 +63,14 @@ class PieceEncoder(dict):
         return b"".join((self.begin, *map(self.__getitem__, runs), self.end))
 
     def __missing__(self, run: str) -> bytes:
-        ids: list[int] = []
-        if self.alphabet.issuperset(run):
-            parts = [(True, run)]
+        # No token holds the two characters around a seam, so nothing merges over it.
+        if not self.pairs.issuperset(map(add, run, run[1:])):
+            seams = [i for i, pair in enumerate(map(add, run, run[1:]), 1) if pair not in self.pairs]
+            raw = b"".join([self[run[i:j]] for i, j in zip([0, *seams], [*seams, len(run)])])
+        elif run in self.ids or len(run) > 1:
+            raw = b"".join([self.packed[t] for t in self.tokens(run)])
         else:
-            parts = [(known, "".join(part)) for known, part in groupby(run, self.alphabet.__contains__)]
-        for known, part in parts:
-            ids += [self.ids[t] for t in self.tokens(part)] if known else [self.bytes[b] for b in part.encode()]
-        raw = pack(f"<{len(ids)}I", *ids)
+            raw = b"".join([self.packed[f"<0x{b:02X}>"] for b in run.encode()])
         if len(run) <= _LONGEST:
             self[run] = raw
         return raw
@@ -89,13 +90,19 @@ class PieceEncoder(dict):
 
     def _may_follow(self, one: str, other: str) -> bool:
         """Whether merging the characters of two tokens, best score first and then leftmost, keeps them apart."""
+        if one + other in self.scores:
+            return False
         parts = [*one, *other]
+        scores = [self.scores.get(pair, -inf) for pair in map(add, parts, parts[1:])]
         while len(parts) > 2:
-            best = max(range(len(parts) - 1), key=lambda i: self.scores.get(parts[i] + parts[i + 1], -np.inf))
-            if (merged := parts[best] + parts[best + 1]) not in self.scores:
+            at = scores.index(max(scores))
+            parts[at : at + 2] = [merged := parts[at] + parts[at + 1]]
+            if merged not in self.scores:
                 return False
-            parts[best : best + 2] = [merged]
-        return parts == [one, other] and one + other not in self.scores
+            del scores[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(scores))):
+                scores[i] = self.scores.get(parts[i] + parts[i + 1], -inf)
+        return parts == [one, other]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -122,7 +129,7 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         encode = piece_encoder(shared.value).encode
-        return pa.array((encode(t or "") for t in texts.to_pylist()), pa.binary(), size=len(texts))
+        return pa.array((encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
     return F.arrow_udf(run, "binary")(text)
 
@@ -134,6 +141,6 @@ def piece_text(ids: Column, model: str | None = None) -> Column:
 
     def run(rows: pa.Array) -> pa.Array:
         decode = piece_encoder(shared.value).processor.decode
-        return pa.array((None if r is None else decode(np.frombuffer(r, "<u4").tolist()) for r in rows.to_pylist()), pa.string(), size=len(rows))
+        return pa.array((decode(np.frombuffer(r.as_buffer(), "<u4").tolist()) if r.is_valid else None for r in rows), pa.string(), size=len(rows))
 
     return F.arrow_udf(run, "string")(ids)

@@ -17,6 +17,7 @@ from .repeats import repeated_passages
 from .secrets import secret_spans
 from .simhash import near_groups
 from .spots import compare_with_next
+from .text import sha256_hex
 from .token_files import ids_crc32, read_tokens, write_tokens
 from .url_rules import judge_urls
 
@@ -110,12 +111,12 @@ def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is cut for filling in its middle, with hashes of the result and of the text rebuilt from it."""
     documents = read_table(spark, data_dir, "documents")
     made = documents.select("doc_id", fill_in_middle(F.col("doc_id"), F.col("text")).alias("made")).select("doc_id", "made.*")
-    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
-                       _sha256(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha256_hex(F.col("output")).alias("output_sha256"),
+                       sha256_hex(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
 
 
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, with their number, and the text decoded from them."""
     ids = read_table(spark, data_dir, "documents").select("doc_id", piece_ids(F.col("text")).alias("ids"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      _sha256(piece_text(F.col("ids"))).alias("decoded_sha256"))
+    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), sha256_hex(F.col("ids")).alias("ids_sha256"),
+                      sha256_hex(piece_text(F.col("ids"))).alias("decoded_sha256"))

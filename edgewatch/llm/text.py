@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 from typing import Any
 
 import pyarrow as pa
@@ -34,3 +35,13 @@ def per_text(function: Callable[[str], Any], returns: DataType) -> Callable[[Col
         return pa.array((function(t or "") for t in texts.to_pylist()), arrow_type, size=len(texts))
 
     return F.arrow_udf(run, returns)
+
+
+def sha256_hex(data: Column) -> Column:
+    """The SHA-256 of each text's UTF-8 or each binary value in lower-case hex; null stays null. For whole texts it
+    is much faster than Spark's own function."""
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array((sha256(v.as_buffer()).hexdigest() if v.is_valid else None for v in values), pa.string(), size=len(values))
+
+    return F.arrow_udf(run, "string")(data)

@@ -35,7 +35,7 @@ _ENDS = ("", "a")
 _RENAME, _DELETE, _INSERT, _CUT_SHORT = 2, 3, 2, 1
 #: Turns that are searched at once.
 STRETCH = 8
-_WHITE = " \t\n\x0b\f\r"
+_WHITE = r" \t-\r"
 FAULTS = ("blank", "duplicate", "truncated")
 
 
@@ -148,8 +148,8 @@ def _in_order(turns: DataFrame, listed: DataFrame | None) -> DataFrame:
         rows = rows.unionByName(listed.select("conv_id", F.lit(False).alias("real")).distinct(), allowMissingColumns=True)
     order = F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy(F.asc_nulls_first("turn")))
-    end = F.right(F.rtrim("text", F.lit(_WHITE)), F.lit(1))
-    fault = F.when(end == "", FAULTS[0]).when(copy > 1, FAULTS[1]).when(~end.isin(".", "!", "?"), FAULTS[2])
+    blank, ended = ~F.col("text").rlike(f"[^{_WHITE}]"), F.col("text").rlike(rf"[.!?][{_WHITE}]*\z")
+    fault = F.when(blank, FAULTS[0]).when(copy > 1, FAULTS[1]).when(~ended, FAULTS[2])
     # One shuffle serves both the search for copies and the order: copies are in one conversation.
     return rows.repartition("conv_id").withColumn("fault", fault).sortWithinPartitions("conv_id", "real", *order)
 
