@@ -44,3 +44,8 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MINUTE"))).otherwise(
         F.array().cast("array<timestamp>")
     )
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Every hour that ``start`` to ``end`` touches; ``start`` must not be later."""
+    return F.sequence(hour_floor(start), hour_floor(end), F.expr("INTERVAL 1 HOUR"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeparse import hour_floor, minute_ceil, minute_floor
+from ..functions.timeparse import hour_floor, hours_between, minute_ceil, minute_floor
 from .labels import label_grid, positive_minutes
 from .traffic import FEATURE_COLUMNS, densify, minute_counts, minute_grid, per_client_counts
 
@@ -110,7 +110,9 @@ def log_batch_build(requests: DataFrame, windows: DataFrame, manifest: DataFrame
         minute_ceil(F.col("start_ts")), minute_floor(F.col("end_ts")),
     ).drop("start_ts", "end_ts")
     dense = densify(sparse, grid, ["batch_id"], FEATURE_COLUMNS)
-    win_intervals = intervals.join(valid.select("batch_id", "site_id", "start_ts", "end_ts"), "site_id")
+    bounds = valid.select("batch_id", F.col("site_id").alias("site"), "start_ts", "end_ts")
+    overlap = (F.col("site_id") == F.col("site")) & (F.col("start_utc") <= F.col("end_ts")) & (F.col("end_utc") >= F.col("start_ts"))
+    win_intervals = intervals.join(bounds, overlap)
     positives = positive_minutes(win_intervals, ["batch_id"], F.col("start_ts"), F.col("end_ts"))
     labelled = label_grid(dense, positives, ["batch_id"])
     return labelled.select(
@@ -122,6 +124,29 @@ def log_batch_build(requests: DataFrame, windows: DataFrame, manifest: DataFrame
     )
 
 
+def batch_completeness_audit(requests: DataFrame, windows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per valid window: the requests of its site and time from any log file, and how many of them, from how
+    many files and in how many minutes, the batch misses because its manifest doesn't list their file.
+
+    Requests are counted per file and second first, so a flood collapses before it meets the windows, and
+    windows are found by site and hour."""
+    valid = windows.where(F.col("start_ts") <= F.col("end_ts")).select("batch_id", "site_id", "start_ts", "end_ts")
+    hours = valid.withColumn("hour", F.explode(hours_between(F.col("start_ts"), F.col("end_ts"))))
+    counted = requests.groupBy("site_id", "object_key", "ts").agg(F.count(F.lit(1)).alias("n"))
+    inside = counted.withColumn("hour", hour_floor(F.col("ts"))).join(hours, ["site_id", "hour"]).where(
+        F.col("ts").between(minute_ceil(F.col("start_ts")), F.col("end_ts")))
+    minutes = inside.groupBy("batch_id", "object_key", minute_floor(F.col("ts")).alias("minute")).agg(F.sum("n").alias("n"))
+    found = minutes.join(manifest.select("batch_id", "object_key", F.lit(True).alias("listed")), ["batch_id", "object_key"], "left")
+    missed = F.col("listed").isNull()
+    sums = found.groupBy("batch_id").agg(
+        F.sum("n").alias("requests_total"), F.sum(F.when(missed, F.col("n"))).alias("requests_missed"),
+        F.count_distinct(F.when(missed, F.col("object_key"))).alias("files_missed"),
+        F.count_distinct(F.when(missed, F.col("minute"))).alias("minutes_changed"))
+    zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests_total", "requests_missed", "files_missed", "minutes_changed")]
+    return valid.join(sums, "batch_id", "left").select("batch_id", "site_id", *zero).withColumn(
+        "missed_share", F.when(F.col("requests_total") > 0, F.col("requests_missed") / F.col("requests_total")).otherwise(0.0))
+
+
 def rate_limit_slice(batches: DataFrame, windows: DataFrame, limit: int = 500) -> DataFrame:
     """Per batch: requests, minutes, attack minutes, and the rate rule's caught attack minutes
     and false alarms (``rps > limit``, strictly)."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import present
+from ..functions.timeparse import hour_floor, hours_between
 from .traffic import entropy_bits, entropy_from
 
 # Header names whose values are replaced before storage (compared ignoring case, untrimmed).
@@ -65,3 +66,24 @@ def waf_minute_features(waf: DataFrame) -> DataFrame:
     return per_value.groupBy(*minute).agg(
         F.count_if((F.col("kind") == "client") & present(F.col("value"))).alias("waf_uniq_ip"), total, nlogn,
     ).select(*minute, "waf_uniq_ip", entropy_from(F.col("_t"), F.col("_nlogn")).alias("waf_geo_entropy"))
+
+
+def waf_attack_response(waf: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each labelled attack on a site with firewall records: its requests, those blocked and their share, the
+    first block and the seconds until then. Nested attacks each count all their own records.
+
+    Records are counted per site and instant first; attacks are found by site and hour."""
+    keys = ["site_id", "start_utc", "end_utc"]
+    records = waf.where(~is_bad_record()).select(
+        "request_id", F.col("source_id").alias("site_id"), F.timestamp_millis("event_ms").alias("at"), (F.col("action") == "BLOCK").alias("block"),
+    ).dropDuplicates(["request_id"])
+    moments = records.groupBy("site_id", "at").agg(F.count(F.lit(1)).alias("n"), F.count_if("block").alias("n_block"))
+    attacks = intervals.where((F.col("label") == 1) & (F.col("start_utc") <= F.col("end_utc"))).select(*keys).distinct()
+    protected = attacks.join(waf.where(~is_bad_record()).select(F.col("source_id").alias("site_id")), "site_id", "left_semi")
+    hours = protected.withColumn("hour", F.explode(hours_between(F.col("start_utc"), F.col("end_utc"))))
+    met = moments.withColumn("hour", hour_floor(F.col("at"))).join(hours, ["site_id", "hour"]).where(F.col("at").between(F.col("start_utc"), F.col("end_utc")))
+    sums = met.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("n_block").alias("n_block"), F.min(F.when(F.col("n_block") > 0, F.col("at"))).alias("first_block"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return protected.join(sums, keys, "left").select(
+        *keys, count("n").alias("requests"), count("n_block").alias("blocked"), (F.col("n_block") / F.col("n")).alias("blocked_share"), "first_block",
+        ((F.unix_micros("first_block") - F.unix_micros("start_utc")) / 1e6).alias("delay_s"))

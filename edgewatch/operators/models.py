@@ -29,16 +29,18 @@ LR_STRENGTHS = (0.1, 1.0, 10.0)
 RAW_LR_STRENGTH = 0.1
 
 
+def feature_input(name: str) -> Column:
+    """A feature as models read it: a double, with 0 for null; a null ``cf_rows`` is taken as that row's ``rps``."""
+    value = F.coalesce(F.col("cf_rows"), F.col("rps")) if name == "cf_rows" else F.col(name)
+    return F.coalesce(value.cast("double"), F.lit(0.0))
+
+
 def model_inputs(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Feature columns as doubles (a null ``cf_rows`` taken as that row's ``rps``, other nulls 0)."""
+    """The feature columns as models read them, after the others. Raises an error if one is missing."""
     missing = [c for c in features if c not in df.columns]
     if missing:
         raise ValueError(f"missing feature columns: {missing}")
-    cols = []
-    for c in features:
-        v = F.coalesce(F.col("cf_rows"), F.col("rps")) if c == "cf_rows" else F.col(c)
-        cols.append(F.coalesce(v.cast("double"), F.lit(0.0)).alias(c))
-    return df.select(*[c for c in df.columns if c not in features], *cols)
+    return df.select(*[c for c in df.columns if c not in features], *(feature_input(c).alias(c) for c in features))
 
 
 def zscore_fit(train: DataFrame, keys: Sequence[str] = ("experiment_id",),

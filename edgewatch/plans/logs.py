@@ -146,6 +146,18 @@ def rate_limit_slice(spark: SparkSession, data_dir: str, limit: int = 500) -> Da
     return B.rate_limit_slice(built_batches(spark, data_dir), windows_of(spark, data_dir), limit)
 
 
+def batch_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """batch_windows, log_objects, log_lines -> per batch window, the requests it misses because their log file
+    landed late or under a later hour, so that the batch can be rebuilt."""
+    manifest = stored_manifest(spark, data_dir, new_run_dir(spark, "log_manifest"))
+    return B.batch_completeness_audit(requests_of(spark, data_dir), windows_of(spark, data_dir), manifest)
+
+
+def waf_attack_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """waf_events, label_intervals -> how much of each attack the firewall blocked, and how soon."""
+    return W.waf_attack_response(read_table(spark, data_dir, "waf_events"), intervals_of(spark, data_dir))
+
+
 def waf_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """waf_events -> records lacking a time or a request."""
     return W.waf_bad_records(read_table(spark, data_dir, "waf_events"))

@@ -482,7 +482,27 @@ SELECT experiment_id, label, (SELECT count(*) FROM t u WHERE u.experiment_id = c
 FROM t c GROUP BY experiment_id, label
 """
 
+WAF_ATTACK_RESPONSE_SQL = f"""
+WITH intervals AS ({LABEL_INTERVALS_PARSE_SQL}),
+attacks AS (SELECT DISTINCT site_id, start_utc, end_utc FROM intervals WHERE label = 1 AND start_utc <= end_utc),
+records AS (
+  SELECT request_id, any_value(source_id) AS source_id, any_value(action) AS action, any_value(epoch_ms(event_ms)) AS at
+  FROM waf_events WHERE event_ms IS NOT NULL AND http_request IS NOT NULL GROUP BY request_id
+),
+met AS (
+  SELECT a.site_id, a.start_utc, a.end_utc, count(r.request_id)::BIGINT AS requests,
+         count(*) FILTER (WHERE r.action = 'BLOCK')::BIGINT AS blocked, min(r.at) FILTER (WHERE r.action = 'BLOCK') AS first_block
+  FROM attacks a LEFT JOIN records r ON r.source_id = a.site_id AND r.at BETWEEN a.start_utc AND a.end_utc
+  WHERE a.site_id IN (SELECT source_id FROM records)
+  GROUP BY a.site_id, a.start_utc, a.end_utc
+)
+SELECT site_id, start_utc, end_utc, requests, blocked, CASE WHEN requests > 0 THEN blocked / requests END AS blocked_share, first_block,
+       (epoch_us(first_block) - epoch_us(start_utc)) / 1e6 AS delay_s
+FROM met
+"""
+
 REFERENCE_SQL = {
+    "waf_attack_response": WAF_ATTACK_RESPONSE_SQL,
     "rate_alarm": RATE_ALARM_SQL,
     "decision_tiers": DECISION_TIERS_SQL,
     "alarm_table": ALARM_TABLE_SQL,

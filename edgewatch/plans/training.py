@@ -87,7 +87,17 @@ def lr_baseline_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     precision, recall, F1, detection delay) and a TEST row (FP rate, specificity, counts).
     Both reports are also written as CSV with a header under ``out_dir``."""
     dataset = splits_of(spark, data_dir)
-    best, coefs, params = grid_select_of(dataset)
+    report = baseline_report(dataset, *grid_select_of(dataset))
+    out = out_dir or new_run_dir(spark, "lr_baseline_train")
+    sinks.write_table(report, f"{out}/report")
+    written = spark.read.parquet(f"{out}/report")
+    sinks.write_report_csv(written.where(F.col("split") == "VAL"), f"{out}/lr_val_metrics")
+    sinks.write_report_csv(written.where(F.col("split") == "TEST"), f"{out}/lr_test_metrics")
+    return written
+
+
+def baseline_report(dataset: DataFrame, best: DataFrame, coefs: DataFrame, params: DataFrame) -> DataFrame:
+    """The VAL and TEST rows of each experiment's chosen standardised model."""
     chosen = coefs.join(best.select("experiment_id", "c", "threshold"), ["experiment_id", "c"], "left_semi")
     rows = M.zscore_apply(dataset.where(F.col("split").isin("VAL", "TEST")), params)
     scored = M.logistic_score(rows, chosen).join(best.select("experiment_id", "threshold"), "experiment_id")
@@ -106,13 +116,7 @@ def lr_baseline_train(spark: SparkSession, data_dir: str, out_dir: str | None =
         "experiment_id", "split", *[null_d.alias(c) for c in ("c", "threshold", "precision", "recall", "f1")],
         null_l.alias("delay_min"), "fp_rate", "specificity", "tp", "fp", "fn", "tn",
     )
-    report = val_rows.unionByName(test_rows)
-    out = out_dir or new_run_dir(spark, "lr_baseline_train")
-    sinks.write_table(report, f"{out}/report")
-    written = spark.read.parquet(f"{out}/report")
-    sinks.write_report_csv(written.where(F.col("split") == "VAL"), f"{out}/lr_val_metrics")
-    sinks.write_report_csv(written.where(F.col("split") == "TEST"), f"{out}/lr_test_metrics")
-    return written
+    return val_rows.unionByName(test_rows)
 
 
 def _open_delay_at(scored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ JOBS = {
     "label_intervals_parse": logs.label_intervals,
     "batch_interval_overlap": logs.batch_interval_overlap,
     "waf_bad_records": logs.waf_bad_records,
+    "waf_attack_response": logs.waf_attack_response,
     "zscore_standardize": training.zscore_standardize,
     "class_weights": training.class_weights,
 }
