@@ -26,7 +26,13 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
-_ESCAPE = re.compile(r"""(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[bfnrt"'/\\]""")
+_ESCAPE = re.compile(r"""%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[bfnrt"'/\\]""")
+_LAST_ESCAPE = re.compile(_ESCAPE.pattern.join(("(?:", r")\Z")))
+#: The beginning of an escape that more characters may complete.
+_BEGUN = re.compile(r"(?:%[0-9A-Fa-f]?|\\(?:u[0-9A-Fa-f]{0,3}|x[0-9A-Fa-f]?)?)\Z")
+_LONGEST_ESCAPE = 6
+#: How escaped compressed data begins, at any level.
+_HIDDEN = re.compile(r"(?i)#1f#8b|(?:x|#78)(?:#(?:01|5e|9c|da)|\^)".replace("#", r"(?:%(?:25)*|(?<!\\)\\+(?:x|u00))"))
 _CONTROLS = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t"}
 #: Base64, also over several lines. Shorter runs can't hold the shortest credential of 16 characters.
 _LEAST = 22
@@ -34,6 +40,9 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2
 _LINE = re.compile("[A-Za-z0-9+/_=-]+")
 #: How gzip and zlib data begins.
 _COMPRESSED = re.compile("\x1f\x8b|x[\x01\x5e\x9c\xda]")
+_COMPRESSED_BYTES = re.compile(_COMPRESSED.pattern.encode("latin-1"))
+#: Base64 over any number of lines and escapes, from its end.
+_ENCODED_BACKWARDS = re.compile(rb"[A-Za-z0-9+/_=%\\-]*(?:[ \t]*\n\r?[A-Za-z0-9+/_=%\\-]+)*")
 #: Compressed bytes that are read at once.
 _READ = 1 << 12
 #: Decompressed data is searched in parts of so many bytes, each with the end of the one before.
@@ -56,33 +65,70 @@ def plain_finds(text: str) -> Iterator[tuple[int, int, int]]:
             yield find.start(), kind, find.end()
 
 
-def _unescaped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
-    """The text with one level of escapes resolved."""
-    out, begins, sources, at, length = [], [0], [(0, True)], 0, 0
-    for escape in _ESCAPE.finditer(text):
-        raw = escape[0]
-        if raw[0] == "%":
-            new = bytes.fromhex(raw.replace("%", "")).decode("latin-1")
-        elif len(raw) > 2:
-            new = chr(int(raw[2:], 16))
-        else:
-            new = _CONTROLS.get(raw[1], raw[1])
-        out += text[at : escape.start()], new
-        length += escape.start() - at
-        begins += length, length + len(new)
-        sources += (escape.start(), False), (escape.end(), True)
-        length, at = length + len(new), escape.end()
-    if not out:
-        return
+def _resolved(raw: str) -> str:
+    if raw[0] == "%":
+        return chr(int(raw[1:], 16))
+    return chr(int(raw[2:], 16)) if len(raw) > 2 else _CONTROLS.get(raw[1], raw[1])
+
+
+def _unescaped(text: str) -> Iterator[tuple[str, Place]]:
+    """The text with all escapes resolved, also those that others make. Compressed data may hold bytes that only
+    look like escapes, so where there may be some, the text with one level resolved follows."""
+    if _ESCAPE.search(text):
+        yield _without_escapes(text, True)
+        if _HIDDEN.search(text):
+            yield _without_escapes(text, False)
+
+
+def _without_escapes(text: str, nested: bool) -> tuple[str, Place]:
+    out: list[str] = []
+    begins: list[int] = []  # where each piece begins in the result
+    sources: list[tuple[int, int]] = []  # and the part of the text it was made of
+    at = length = 0
+
+    def put(piece: str, start: int, end: int) -> None:
+        nonlocal length
+        out.append(piece)
+        begins.append(length)
+        sources.append((start, end))
+        length += len(piece)
+
+    while escape := _ESCAPE.search(text, at):
+        if escape.start() > at:
+            put(text[at : escape.start()], at, escape.start())
+        put(_resolved(escape[0]), *escape.span())
+        at = escape.end()
+        while nested:  # the resolved character may end an escape, or begin one with what follows
+            tail = "".join(piece[-_LONGEST_ESCAPE:] for piece in out[-_LONGEST_ESCAPE:])[-_LONGEST_ESCAPE:]
+            if found := _LAST_ESCAPE.search(tail):
+                start, left = sources[-1][1], len(found[0])
+                while left:
+                    piece, (begin, end) = out.pop(), sources.pop()
+                    begins.pop()
+                    length -= len(piece)
+                    if len(piece) > left:  # only an untouched stretch is longer
+                        put(piece[:-left], begin, end - left)
+                        start, left = end - left, 0
+                    else:
+                        start, left = begin, left - len(piece)
+                put(_resolved(found[0]), start, at)
+            elif at < len(text) and text[at] not in "%\\" and _BEGUN.search(tail):
+                put(text[at], at, at + 1)
+                at += 1
+            else:
+                break
+    put(text[at:], at, len(text))
 
     def outer(start: int, end: int) -> tuple[int, int]:
         first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
-        source, verbatim = sources[first]
-        begin = source + (start - begins[first] if verbatim else 0)
-        source, verbatim = sources[last]
-        return place(begin, source + end - begins[last] if verbatim else sources[last + 1][0])
+        begin, stop = sources[first][0], sources[last][1]
+        if len(out[first]) > 1:
+            begin += start - begins[first]
+        if len(out[last]) > 1:
+            stop = sources[last][0] + end - begins[last]
+        return begin, stop
 
-    yield "".join(out) + text[at:], outer
+    return "".join(out), outer
 
 
 def _inflated(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
@@ -98,8 +144,19 @@ def _inflated(data: bytes, at: int) -> Iterator[tuple[bytes, int]]:
         yield out, at
 
 
-def _decompressed(text: str, place: Place) -> Iterator[tuple[str, Place]]:
-    """What compressed data anywhere in the text holds, in parts."""
+def _unfinished(data: bytes) -> int:
+    """Where the encoded or compressed data begins that the end of ``data`` may have cut."""
+    begin = max(0, len(data) - _OVERLAP - _ENCODED_BACKWARDS.match(data[::-1]).end())
+    for header in _COMPRESSED_BYTES.finditer(data, 0, begin):
+        end = max((end for _, end in _inflated(data, header.start())), default=0)
+        if end == len(data):
+            return header.start()
+    return begin
+
+
+def _decompressed(text: str) -> Iterator[tuple[str, Place]]:
+    """What compressed data anywhere in the text holds, in parts. Encoded data that reaches over the end of a part
+    is kept for the next one."""
     data = b""
     for header in _COMPRESSED.finditer(text):
         data = data or text.encode("latin-1", "replace")
@@ -108,15 +165,17 @@ def _decompressed(text: str, place: Place) -> Iterator[tuple[str, Place]]:
             pass
         if not end:
             continue
-        where, held = place(header.start(), end), bytearray()
+        where, held, enough = (header.start(), end), bytearray(), _PART
         for out, at in _inflated(data, header.start()):
             held += out
-            if held and (len(held) >= _PART or at == end):
+            if held and (len(held) >= enough or at == end):
                 yield held.decode("latin-1"), lambda start, end, where=where: where
-                del held[:-_OVERLAP]
+                if at < end:
+                    del held[: _unfinished(bytes(held))]
+                    enough = len(held) + _PART
 
 
-def _decoded(text: str, lines: list[tuple[int, int]], place: Place) -> tuple[str, Place]:
+def _decoded(text: str, lines: list[tuple[int, int]]) -> tuple[str, Place]:
     """The base64 data in these lines of the text."""
     parts = [text[a:b].rstrip("=") for a, b in lines]
     begins = [0, *accumulate(map(len, parts))]
@@ -125,49 +184,61 @@ def _decoded(text: str, lines: list[tuple[int, int]], place: Place) -> tuple[str
 
     def outer(start: int, end: int) -> tuple[int, int]:
         first, last = (bisect_right(begins, letter) - 1 for letter in (start * 4 // 3, (end - 1) * 4 // 3 + 1))
-        return place(lines[first][0], lines[last][1])
+        return lines[first][0], lines[last][1]
 
     return base64.b64decode(letters + "=" * (-len(letters) % 4)).decode("latin-1"), outer
 
 
-def _unwrapped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+def _unwrapped(text: str) -> Iterator[tuple[str, Place]]:
     """What base64 runs hold. Over several lines, a run may be one piece of data, one for each line, or have
     others before it: all its lines, each line, and lines of one length with the next are decoded."""
     for run in _BASE64.finditer(text):
         lines = [line.span() for line in _LINE.finditer(text, *run.span())]
         sizes = [b - a for a, b in lines]
-        yield _decoded(text, lines, place)
+        yield _decoded(text, lines)
         if len(lines) == 1:
             continue
         begin = 0
         for i, size in enumerate(sizes):
             if size >= _LEAST:
-                yield _decoded(text, lines[i : i + 1], place)
+                yield _decoded(text, lines[i : i + 1])
             if i + 1 == len(sizes) or sizes[i + 1] != size:
                 stop = i + 2 if i + 1 < len(sizes) and sizes[i + 1] < size else i + 1
                 if stop - begin > 1 and size >= _LEAST:
-                    yield _decoded(text, lines[begin:stop], place)
+                    yield _decoded(text, lines[begin:stop])
                 begin = i + 1
 
 
-def _layers(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+def _layers(text: str) -> Iterator[tuple[str, Place]]:
     for unwrap in (_unescaped, _decompressed, _unwrapped):
-        yield from unwrap(text, place)
+        yield from unwrap(text)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """Kind, start, end (code points, end exclusive) of every find, and whether it had to be decoded."""
     plain = set(plain_finds(text))
     decoded: set[tuple[int, int, int]] = set()
-    # Layers are unwrapped depth first, so that few are held at once.
-    met, work = set(), [_layers(text, lambda start, end: (start, end))]
+    # Layers are unwrapped depth first, so that few are held at once. Each knows its places in the one around it.
+    met, work, places = set(), [_layers(text)], []
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        for outer in reversed(places):
+            start, end = outer(start, end)
+        return start, end
+
     while work:
-        inner, place = next(work[-1], (None, None))
+        inner, outer = next(work[-1], (None, None))
         if inner is None:
             work.pop()
-        elif inner and (layer := (hash(inner), place(0, len(inner)))) not in met:
+            if places:
+                places.pop()
+        elif inner:
+            places.append(outer)
+            if (layer := (hash(inner), place(0, len(inner)))) in met:
+                places.pop()
+                continue
             met.add(layer)
-            work.append(_layers(inner, place))
+            work.append(_layers(inner))
             for start, kind, end in plain_finds(inner):
                 begin, stop = place(start, end)
                 decoded.add((begin, kind, stop))
