@@ -4,8 +4,7 @@ Each Spark partition packs its own documents, so nothing is shuffled and no task
 group of windows. Full sequences are cut from long documents first. The rests are spread over the
 windows of a group by Karmarkar-Karp multiway differencing, which merges partial partitions with
 opposing imbalances into windows of nearly equal size. There are as many windows as the group's ids
-need, one more whenever the capacity is exceeded. What a window then holds beyond its capacity is cut
-off and fills those that fell short.
+fill; what one holds beyond its capacity is cut off and fills those that fell short.
 """
 
 from __future__ import annotations
@@ -111,9 +110,10 @@ def sequences(documents: Iterable[Piece], length: int, windows: int) -> Iterator
     rests: list[Piece] = []
     held = 0
     for document in documents:
-        while document.size >= length:
-            full, document = document.cut(length)
-            yield [full]
+        whole = document.size - document.size % length
+        for at in range(0, whole, length):
+            yield [document._replace(start=document.start + at, ids=document.ids[at * _WIDE : (at + length) * _WIDE])]
+        document = document.cut(whole)[1]
         if document.size:
             rests.append(document)
             held += document.size
