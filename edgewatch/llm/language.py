@@ -9,7 +9,6 @@ codewords are nearly as close, the answer is marked as ambiguous.
 from __future__ import annotations
 
 import random
-import re
 from itertools import combinations
 from typing import NamedTuple
 
@@ -22,9 +21,8 @@ from pyspark.sql import functions as F
 _FEATURES = 1 << 16
 #: Bytes whose features are weighed at once.
 _CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
-#: The same for Spark, with characters that are newer than its tables.
-_SPARK_LETTER = r"[\p{L}\p{Nl}\p{No}\p{Cn}]"
+#: Letters for Spark, with characters that are newer than its tables.
+_SPARK_LETTER = r"[\p{L}\p{Cn}]"
 UNKNOWN = "und"
 RESULT = "struct<lang: string, score: double, ambiguous: boolean>"
 _TYPE = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
@@ -85,7 +83,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     rows = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
     counts: dict[str, np.ndarray] = {}
     for lang, _, text in sorted(rows):
-        if _LETTER.search(text):
+        if any(map(str.isalpha, text)):
             counts.setdefault(lang, np.zeros(_FEATURES))
             counts[lang] += np.bincount(_features(_raw(text)), minlength=_FEATURES)
     languages = sorted(counts)
@@ -111,7 +109,7 @@ def _answers(model: LanguageModel, texts: list[str]) -> np.ndarray:
 
 
 def identify(model: LanguageModel, texts: list[str | None]) -> list[dict]:
-    found = [i for i, t in enumerate(texts) if model.languages and t and _LETTER.search(t)]
+    found = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
     results = [{"lang": UNKNOWN, "score": 0.0, "ambiguous": False}] * len(texts)
     if not found:
         return results
