@@ -97,30 +97,31 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     document. Documents stand in descending order of ``doc_id``; after the last comes the first. The
     edited form has its last third replaced by the beginning of the next document.
 
-    Null text counts as empty; a single document is its own next. ``doc_id`` must be unique and not null.
+    Null text counts as empty; a single document is its own next. Documents without a ``doc_id`` come last; those
+    that share one stand in order of their texts.
     The texts are shuffled once, to ranges of ``doc_id``; the first document of each range goes to its
     neighbour as well.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    place_of = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place_of.alias("at"))
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(texts.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)))
+    cuts = sorted(set(texts.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts)))
     place = F.lit(0)
     if cuts:
         bounds = F.array(*(F.lit(int(c)) for c in cuts))
-        place = F.expr("0")
-        place = F.size(F.filter(bounds, lambda c: c <= F.col("doc_id")))
+        place = F.size(F.filter(bounds, lambda c: c <= F.col("at")))
     placed = texts.withColumn("part", place)
     # The highest doc_id of each range is what the lowest of the range above looks for next.
-    tops = sorted((r["part"], r["top"]) for r in placed.groupBy("part").agg(F.max("doc_id").alias("top")).collect())
+    tops = sorted((r["part"], r["top"]) for r in placed.groupBy("part").agg(F.max("at").alias("top")).collect())
     if not tops:
         return placed.mapInArrow(lambda batches: iter(()), _COLUMNS)
     above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
     guests = F.create_map(*(F.lit(x) for pair in above.items() for x in pair))
-    both = placed.select("doc_id", "text", F.explode(F.when(F.col("doc_id").isin(*above), F.array(
-        F.struct(F.col("part").alias("part"), F.lit(False).alias("guest")), F.struct(guests[F.col("doc_id")].alias("part"), F.lit(True).alias("guest")),
-    )).otherwise(F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))))).alias("at"))
+    both = placed.select("doc_id", "text", "at", F.explode(F.when(F.col("at").isin(*above), F.array(
+        F.struct(F.col("part").alias("part"), F.lit(False).alias("guest")), F.struct(guests[F.col("at")].alias("part"), F.lit(True).alias("guest")),
+    )).otherwise(F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))))).alias("to"))
     # In each range, descending; the guest, which follows the lowest document, comes last.
-    in_order = both.select("doc_id", "text", "at.*").repartition("part").sortWithinPartitions("part", "guest", F.desc("doc_id"))
+    in_order = both.select("doc_id", "text", "at", "to.*").repartition("part").sortWithinPartitions("part", "guest", F.desc("at"), "text")
     return in_order.mapInArrow(_compared, _COLUMNS)
 
 
