@@ -19,26 +19,40 @@ from edgewatch.llm.simhash import near_groups
 from edgewatch.session import new_run_dir, read_table
 
 
+#: Benchmark items of fewer words are too common to tell of a copied passage.
+LEAST_ITEM = 5
+
+
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't use yet."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents in no language: null texts and those without a letter. The language found
     is filled in where ``lang`` is null; it stays null if no document tells of any language."""
-    found = docs.withColumn("_found", F.nullif(language(docs, fit_languages(docs))["lang"], F.lit(UNKNOWN)))
-    return found.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    name = _free(docs, "found")
+    found = docs.withColumn(name, F.nullif(language(docs, fit_languages(docs))["lang"], F.lit(UNKNOWN)))
+    return found.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", name)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest ``doc_id``, and where
     several share it or none has one, the text with the lowest hash. A repeated row stays once."""
-    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("hash")))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_row")
-    firsts = near_groups(marked, shingle=3, distance=2, keep=["_row"]).groupBy("root").agg(F.min(rank).alias("first"))
-    return marked.join(firsts.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    row = _free(docs, "row")
+    marked = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), row)
+    firsts = near_groups(marked, shingle=3, distance=2, keep=[row]).groupBy("root").agg(F.min(rank).alias("first"))
+    return marked.join(firsts.select(f"first.{row}"), row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents with a passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), name="_hits")
-    return hits.where(F.size("_hits.hits") == 0).drop("_hits")
+    name = _free(docs, "found")
+    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), name=name, least=LEAST_ITEM)
+    return hits.where(F.size(f"{name}.hits") == 0).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
