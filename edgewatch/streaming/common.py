@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,9 +45,17 @@ def since_watermark(events: DataFrame, ts: str = "ts", slack: str = "10 minutes"
     return events.where(F.col(ts) >= F.date_trunc("minute", F.lit(latest)) - F.expr(f"INTERVAL {LATENESS}") - F.expr(f"INTERVAL {slack}"))
 
 
+def reached_watermark(spark: SparkSession, checkpoint: str) -> Column:
+    """The watermark of the last micro-batch that a checkpointed stream ran: windows that end by then are closed,
+    and later events for them were dropped."""
+    reached = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    last = spark.read.text(f"{checkpoint}/offsets").agg(F.max(reached)).first()[0]
+    return F.timestamp_millis(F.lit(last or 0))
+
+
 def with_open_windows(closed: DataFrame, recent: DataFrame, keys: list[str]) -> DataFrame:
     """What a bounded run has written, with the windows that wait for later events as they stand now.
 
     The stream keeps those windows in its state, so events that land before the next run still count.
-    ``recent`` has the same aggregate over the events since the watermark."""
+    ``recent`` has the same aggregate over the events since the watermark, of windows that are still open."""
     return closed.unionByName(recent.join(closed.select(*keys), keys, "left_anti"))

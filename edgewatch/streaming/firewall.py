@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import present
 from ..operators.firewall import is_bad_record, redact_headers
+from ..operators.traffic import entropy_bits, entropy_from
 from ..session import read_table
-from .common import LATENESS, run_sink, since_watermark, table_stream, with_open_windows
+from .common import LATENESS, reached_watermark, run_sink, since_watermark, table_stream, with_open_windows
 
 
 def partition_columns() -> list[Column]:
@@ -41,34 +42,21 @@ def waf_feature_stream(records: DataFrame) -> DataFrame:
     """Per site and one-minute window: distinct client IPs and country entropy (bits), each
     request_id counted once within the lateness bound.
 
-    Two chained windowed aggregations: records are first counted per (site, window, country,
-    client), so a flood from few clients collapses at once; the second level then holds one
-    (country, count) pair per distinct client of the minute, never one entry per record."""
+    Two chained windowed aggregations: records are first counted per (site, window) and client, and per country.
+    The second level only adds these counts up, so no state row lists a minute's clients or countries."""
     good = records.where(~is_bad_record()).withColumn("ts", F.timestamp_millis(F.col("event_ms")))
     if records.isStreaming:
         deduped = good.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
     else:
         deduped = good.dropDuplicates(["request_id"])
-    pairs = deduped.groupBy(
-        "source_id", F.window("ts", "1 minute"),
-        F.col("http_request.country").alias("country"), F.col("http_request.client_ip").alias("client_ip"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    agg = pairs.groupBy("source_id", "window").agg(
-        F.size(F.collect_set(F.when(present(F.col("client_ip")), F.col("client_ip")))).alias("waf_uniq_ip"),
-        F.collect_list(F.when(F.col("country").isNotNull(), F.struct("country", "n"))).alias("_cn"),
-    )
-    total = F.aggregate("_cn", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).cast("double")
-    per_country = F.transform(
-        F.array_distinct(F.transform("_cn", lambda x: x["country"])),
-        lambda c: F.aggregate(F.filter("_cn", lambda x: x["country"] == c), F.lit(0).cast("bigint"),
-                              lambda acc, x: acc + x["n"]).cast("double"),
-    )
-    entropy = F.aggregate(per_country, F.lit(0.0), lambda acc, n: acc - (n / total) * F.log2(n / total))
-    return agg.select(
-        "source_id", F.col("window.start").alias("ts_min_utc"),
-        F.col("waf_uniq_ip").cast("bigint"),
-        F.when(total > 0, F.greatest(entropy, F.lit(0.0))).otherwise(0.0).alias("waf_geo_entropy"),
-    )
+    values = deduped.select("source_id", "ts", F.explode(F.create_map(
+        F.lit("client"), F.col("http_request.client_ip"), F.lit("country"), F.col("http_request.country"))).alias("kind", "value"))
+    counts = values.groupBy("source_id", F.window("ts", "1 minute"), "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    total, nlogn = entropy_bits(F.when((F.col("kind") == "country") & F.col("value").isNotNull(), F.col("n").cast("double")))
+    agg = counts.groupBy("source_id", "window").agg(
+        F.count_if((F.col("kind") == "client") & present(F.col("value"))).alias("waf_uniq_ip"), total, nlogn)
+    return agg.select("source_id", F.col("window.start").alias("ts_min_utc"), "waf_uniq_ip",
+                      entropy_from(F.col("_t"), F.col("_nlogn")).alias("waf_geo_entropy"))
 
 
 def stream_waf_minute_features(spark: SparkSession, data_dir: str, out: str, once: bool = True) -> DataFrame:
@@ -80,4 +68,6 @@ def stream_waf_minute_features(spark: SparkSession, data_dir: str, out: str, onc
     if not once:
         return closed
     landed = read_table(spark, data_dir, "waf_events").withColumn("_at", F.timestamp_millis(F.col("event_ms")))
-    return with_open_windows(closed, waf_feature_stream(since_watermark(landed, "_at").drop("_at")), ["source_id", "ts_min_utc"])
+    recent = waf_feature_stream(since_watermark(landed, "_at").drop("_at"))
+    still_open = F.col("ts_min_utc") + F.expr("INTERVAL 1 MINUTE") > reached_watermark(spark, f"{out}/_ck/minutes")
+    return with_open_windows(closed, recent.where(still_open), ["source_id", "ts_min_utc"])

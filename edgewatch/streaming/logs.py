@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_4xx, is_5xx, present
 from ..sources.access_log import access_log_requests
-from .common import LATENESS, folder_stream, run_sink, since_watermark, table_stream, with_open_windows
+from .common import LATENESS, folder_stream, reached_watermark, run_sink, since_watermark, table_stream, with_open_windows
 
 REQUEST_SCHEMA = (
     "object_key string, line_no bigint, site_id string, ts timestamp, ts_min_utc timestamp, "
@@ -120,7 +120,9 @@ def stream_minute_features(spark: SparkSession, data_dir: str, out: str, once: b
     closed = spark.read.schema(minutes.schema).parquet(f"{out}/minutes")
     if not once:
         return closed
-    return with_open_windows(closed, minute_feature_stream(since_watermark(_landed(spark, out)), exact), ["site_id", "ts_min_utc"])
+    recent = minute_feature_stream(since_watermark(_landed(spark, out)), exact)
+    still_open = F.col("ts_min_utc") + F.expr("INTERVAL 1 MINUTE") > reached_watermark(spark, f"{out}/_ck/minutes")
+    return with_open_windows(closed, recent.where(still_open), ["site_id", "ts_min_utc"])
 
 
 def stream_rate_alarms(spark: SparkSession, data_dir: str, out: str, limit: int = 500,
@@ -145,4 +147,6 @@ def stream_ip_rate_limit(spark: SparkSession, data_dir: str, out: str, limit: in
     closed = spark.read.schema(offenders.schema).parquet(f"{out}/offenders")
     if not once:
         return closed
-    return with_open_windows(closed, ip_limit_stream(since_watermark(_landed(spark, out)), limit), ["window_start", "c_ip"])
+    recent = ip_limit_stream(since_watermark(_landed(spark, out)), limit)
+    still_open = F.col("window_end") > reached_watermark(spark, f"{out}/_ck/offenders")
+    return with_open_windows(closed, recent.where(still_open), ["window_start", "c_ip"])

@@ -143,3 +143,18 @@ def test_streams_read_folders_and_go_on_with_later_files(spark, sf001):
     waf.repartition(3).write.parquet(f"{work}/waf_events.parquet")
     good = waf.where(F.col("event_ms").isNotNull() & F.col("http_request").isNotNull())
     assert SF.waf_log_delivery(spark, work, f"{work}/waf").count() == good.count()
+
+
+def test_rows_over_an_hour_late_never_appear(spark):
+    # Log lines made up for the test, in three deliveries; the second brings one that is 65 minutes late.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    deliveries = [["12:00:05", "11:30:00"], ["12:05:00", "10:55:00", "11:30:30"], ["12:06:00"]]
+    expected = set()
+    for number, times in enumerate(deliveries):
+        rows = [(f"cdn-logs/S.2026-03-02-12.{number}.gz", i, bytearray(f"2026-03-02\t{t}\t\t\t10.0.0.1\t\t\t/\t200".encode())) for i, t in enumerate(times, 1)]
+        spark.createDataFrame(rows, "object_key string, line_no long, line binary").coalesce(1).write.mode("append").parquet(f"{work}/log_lines.parquet")
+        expected |= {t[:5] for t in times} - {"10:55"}
+        got = SL.stream_minute_features(spark, work, f"{work}/minutes").collect()
+        assert {f"{r.ts_min_utc:%H:%M}" for r in got} == expected and len(got) == len(expected)
+        clients = SL.stream_ip_rate_limit(spark, work, f"{work}/clients", limit=0).collect()
+        assert min(f"{r.window_start:%H:%M}" for r in clients) == "11:26"
