@@ -9,6 +9,7 @@ codewords are nearly as close, the answer is marked as ambiguous.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -67,6 +68,20 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(_SPARK_LETTER), F.lit(False))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each trigram feature occurs in the texts of each language."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            if any(map(str.isalpha, text.as_py())):
+                sums = counts.setdefault(lang.as_py(), np.zeros(_FEATURES, "i8"))
+                features = _features(_raw(text.as_py()))
+                for at in range(0, len(features), _CHUNK):
+                    sums += np.bincount(features[at : at + _CHUNK], minlength=_FEATURES)
+    if counts:
+        yield pa.record_batch({"lang": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())})
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of at most ``per_language`` texts of each language, those whose
     hash of text is lowest. Rows where either is null, or the text has no letter, teach nothing."""
@@ -80,12 +95,10 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     low = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * per_language
     drawn = hashes.join(F.broadcast(sizes), "lang").where(low).select("lang", "draw", F.row_number().over(first).alias("n")).where(F.col("n") <= per_language).drop("n")
-    rows = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
-    counts: dict[str, np.ndarray] = {}
-    for lang, _, text in sorted(rows):
-        if any(map(str.isalpha, text)):
-            counts.setdefault(lang, np.zeros(_FEATURES))
-            counts[lang] += np.bincount(_features(_raw(text)), minlength=_FEATURES)
+    texts = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
+    # Trigrams are counted where the texts are; Spark's driver gets one array a language.
+    counts = {r.lang: np.frombuffer(r.counts, "i8").astype("f8")
+              for r in texts.repartition("lang").mapInArrow(_counted, "lang string, counts binary").collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((0, 0), "f4"), np.zeros((_FEATURES, 0), "f4"))
