@@ -124,14 +124,15 @@ def _shared(model: str | None):
 
 def piece_ids(text: Column, model: str | None = None) -> Column:
     """Each text's ids as little-endian unsigned 32-bit integers, with those of its begin and end. Null counts
-    as empty: begin and end alone."""
+    as empty: begin and end alone. Spark takes the column for non-deterministic, so that it encodes a text once
+    however many other columns use the ids."""
     shared = _shared(model)
 
     def run(texts: pa.Array) -> pa.Array:
         encode = piece_encoder(shared.value).encode
         return pa.array((encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
-    return F.arrow_udf(run, "binary")(text)
+    return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
 
 def piece_text(ids: Column, model: str | None = None) -> Column:
