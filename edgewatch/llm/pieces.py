@@ -8,7 +8,6 @@ needs one pass over the string however long it is, and the ids are read from it
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from functools import lru_cache
@@ -29,7 +28,7 @@ _BLANK = "▁"
 #: Blanks and what follows up to the next ones.
 _RUN = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 #: Runs whose ids a worker remembers before it starts afresh, and the longest it does so for.
-REMEMBERED, _LONGEST = 500_000, 64
+REMEMBERED, _LONGEST = 400_000, 64
 
 
 class PieceEncoder(dict):
@@ -52,7 +51,7 @@ class PieceEncoder(dict):
         # Texts can be parted before blanks unless a token reaches from a word over the blank after it.
         self.apart = not any(pair[1] == _BLANK != pair[0] for pair in self.pairs)
         self.begin, self.end = pack("<I", p.bos_id()), pack("<I", p.eos_id())
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.may_follow = lru_cache(1 << 17)(self._may_follow)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text with those of its begin and end."""
@@ -105,15 +104,16 @@ class PieceEncoder(dict):
         return parts == [one, other]
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
+@lru_cache(1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     """This process's encoder for a model; later tasks of a worker find its runs again."""
-    key = hashlib.sha256(model).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(model)
-    return _encoders[key]
+    return PieceEncoder(model)
+
+
+@lru_cache(1)
+def piece_decoder(model: bytes) -> SentencePieceProcessor:
+    """This process's decoder for a model. It needs none of an encoder's tables."""
+    return SentencePieceProcessor(model_proto=model)
 
 
 def _shared(model: str | None):
@@ -141,7 +141,7 @@ def piece_text(ids: Column, model: str | None = None) -> Column:
     shared = _shared(model)
 
     def run(rows: pa.Array) -> pa.Array:
-        decode = piece_encoder(shared.value).processor.decode
+        decode = piece_decoder(shared.value).decode
         return pa.array((decode(np.frombuffer(r.as_buffer(), "<u4").tolist()) if r.is_valid else None for r in rows), pa.string(), size=len(rows))
 
     return F.arrow_udf(run, "string")(ids)
