@@ -12,17 +12,20 @@ Random forest: Spark ML's ``RandomForestClassifier`` with balanced class weights
 from __future__ import annotations
 
 import concurrent.futures as cf
+import uuid
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from ..sources import sinks
 
 MODEL_FEATURES = ["rps", "cf_uniq_ip", "cnt_4xx", "cnt_5xx", "cf_rows"]
 LR_STRENGTHS = (0.1, 1.0, 10.0)
@@ -208,23 +211,45 @@ def dealt(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
 
 
 def fit_forests(train: DataFrame, features: Sequence[str], use: Callable[[int, RandomForestClassificationModel], Any],
-                num_trees: int = 300, seed: int = 42, parallel: int = 4, partitions: int = FIT_PARTITIONS) -> dict[int, Any]:
+                num_trees: int = 300, seed: int = 42, parallel: int = 4, partitions: int = FIT_PARTITIONS,
+                store: str | None = None, copy_to: Callable[[int], str] | None = None) -> dict[int, Any]:
     """Fits one Spark ML forest per experiment and returns what ``use`` makes of each.
 
-    ``use`` gets the experiment and its forest as soon as it is fitted, to save it, score with it or sum it
+    ``use`` gets the experiment and its forest as soon as it is fitted, to score with it or sum it
     up. Forests aren't kept after that, so Spark's driver holds ``parallel`` of them at most. Each fit is a
-    distributed Spark job over that experiment's rows, with a small node-statistics buffer."""
+    distributed Spark job over that experiment's rows, with a small node-statistics buffer.
+
+    ``store`` is a folder that keeps forests under a hash of their training rows and settings. A forest that is
+    found there is loaded, so only new or changed experiments are fitted. ``copy_to`` names a folder for each
+    experiment in which its forest is saved as well."""
+    spark = train.sparkSession
     data = assemble(with_weights(train), features).select("experiment_id", "label", "weight", "features")
     data = data.withColumn("label", binary_label()).persist()
-    experiments = [r.experiment_id for r in data.select("experiment_id").distinct().collect()]
-
-    def one(eid: int) -> tuple[int, Any]:
-        rows = dealt(data.where(F.col("experiment_id") == eid), partitions)
-        return eid, use(eid, forest_estimator(num_trees, seed=seed).fit(rows))
+    row = [F.xxhash64(F.lit(salt), "features", "label", "weight").cast("decimal(38,0)") for salt in (1, 2)]
+    contents = data.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("rows"), *(F.sum(h).alias(f"sum{i}") for i, h in enumerate(row)))
+
+    def one(content: Row) -> tuple[int, Any]:
+        eid, *rows = content
+        kept = store and f"{store}/{sha256(repr((*map(str, rows), list(features), num_trees, seed, partitions)).encode()).hexdigest()}"
+        # A forest's nodes are written last, so one that has them is whole.
+        nodes = kept and sinks.finished_folder(spark, f"{kept}/*/data")
+        path = nodes and nodes.removesuffix("/data")
+        if path:
+            forest = RandomForestClassificationModel.load(path)
+        else:
+            forest = forest_estimator(num_trees, seed=seed).fit(dealt(data.where(F.col("experiment_id") == eid), partitions))
+            if kept:
+                path = f"{kept}/{uuid.uuid4().hex}"
+                forest.write().save(path)
+        if copy_to and path:
+            sinks.copy_folder(spark, path, copy_to(eid))
+        elif copy_to:
+            forest.write().save(copy_to(eid))
+        return eid, use(eid, forest)
 
     try:
         with cf.ThreadPoolExecutor(max_workers=parallel) as pool:
-            return dict(pool.map(one, sorted(experiments)))
+            return dict(pool.map(one, sorted(contents.collect())))
     finally:
         data.unpersist()
 

@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -138,11 +139,16 @@ def _forest_summary(experiment_id: int, forest: RandomForestClassificationModel)
     return experiment_id, forest.getNumTrees, int(forest.totalNumNodes), max(t.depth for t in forest.trees), importances
 
 
+def forest_store(spark: SparkSession) -> str:
+    """The shared folder of fitted forests. Jobs over the same training rows fit each forest once between them."""
+    return f"{shared_root(spark)}/edgewatch/forests"
+
+
 def rf_fit(spark: SparkSession, data_dir: str, num_trees: int = 300) -> DataFrame:
     """One class-balanced forest of ``num_trees`` trees (seed 42) per experiment's TRAIN rows.
     Returns a summary per experiment: trees, nodes, depth and feature importances."""
     train = _train(splits_of(spark, data_dir))
-    rows = M.fit_forests(train, SERVING_MODEL_FEATURES, _forest_summary, num_trees)
+    rows = M.fit_forests(train, SERVING_MODEL_FEATURES, _forest_summary, num_trees, store=forest_store(spark))
     return spark.createDataFrame(
         list(rows.values()), "experiment_id long, num_trees int, total_nodes int, max_depth int, importances map<string,double>"
     )
@@ -152,13 +158,8 @@ def scored_and_saved(dataset: DataFrame, rows: DataFrame, bundle: str | None = N
     """``rows`` with the ``score`` of their experiment's forest, fitted on the TRAIN rows of ``dataset``.
     Each forest is also saved in ``bundle``, if one is named."""
     scores = M.ForestScores(rows, SERVING_MODEL_FEATURES)
-
-    def use(experiment_id: int, forest: RandomForestClassificationModel) -> None:
-        scores.add(experiment_id, forest)
-        if bundle:
-            forest.write().save(forest_path(bundle, experiment_id))
-
-    M.fit_forests(_train(dataset), SERVING_MODEL_FEATURES, use, num_trees)
+    M.fit_forests(_train(dataset), SERVING_MODEL_FEATURES, scores.add, num_trees, store=forest_store(rows.sparkSession),
+                  copy_to=partial(forest_path, bundle) if bundle else None)
     return scores.table()
 
 

@@ -41,3 +41,19 @@ def latest_version(spark, table_dir: str) -> int | None:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
     return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()), default=None)
+
+
+def finished_folder(spark, pattern: str) -> str | None:
+    """A folder that ``pattern`` matches and whose write has finished; None if there is none."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def copy_folder(spark, source: str, target: str) -> None:
+    """Copies a folder of files to a new place, also between file systems."""
+    conf, hadoop = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    to = new.getFileSystem(conf)
+    to.mkdirs(new.getParent())
+    hadoop.FileUtil.copy(old.getFileSystem(conf), old, to, new, False, conf)

@@ -92,3 +92,18 @@ def test_forests_are_dropped_once_used(minutes):
     """What is returned is what was made of each forest, not the forests."""
     made = M.fit_forests(minutes.where("split = 'TRAIN'"), FEATURES, lambda experiment_id, forest: forest.getNumTrees + experiment_id, num_trees=3)
     assert made == {1: 4, 2: 5}
+
+
+def test_each_forest_is_fitted_once(minutes, tmp_path, monkeypatch):
+    """A second job over the same rows fits nothing, in whatever order they come; a changed experiment costs one fit."""
+    fits, estimator = [], M.forest_estimator
+    monkeypatch.setattr(M, "forest_estimator", lambda *args, **options: fits.append(1) or estimator(*args, **options))
+    train = minutes.where("split = 'TRAIN'")
+    trees = lambda rows, **options: M.fit_forests(rows, FEATURES, lambda _, forest: forest.toDebugString, store=str(tmp_path), **{"num_trees": 3} | options)
+    first = trees(train)
+    assert len(fits) == 2
+    assert trees(train.orderBy("rps")) == first and len(fits) == 2
+    trees(train.where("experiment_id = 1 OR ts_min_utc > 4"))
+    assert len(fits) == 3
+    trees(train, num_trees=4)
+    assert len(fits) == 5
