@@ -98,12 +98,26 @@ def batch_requests(requests: DataFrame, windows: DataFrame, manifest: DataFrame)
     )
 
 
+def window_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
+    """Requests of each valid window's site whose time is in the window, from the first whole minute on, whichever
+    file they lie in. Windows are found by site and hour."""
+    valid = windows.where(F.col("start_ts") <= F.col("end_ts")).select("batch_id", "site_id", "start_ts", "end_ts")
+    hours = valid.withColumn("hour", F.explode(hours_between(F.col("start_ts"), F.col("end_ts"))))
+    return requests.withColumn("hour", hour_floor(F.col("ts"))).join(hours, ["site_id", "hour"]).where(
+        F.col("ts").between(minute_ceil(F.col("start_ts")), F.col("end_ts"))).drop("hour")
+
+
 def log_batch_build(requests: DataFrame, windows: DataFrame, manifest: DataFrame,
                     intervals: DataFrame) -> DataFrame:
+    """Labelled minute batches of the requests in each window's manifest files."""
+    return labelled_batches(batch_requests(requests, windows, manifest), windows, intervals)
+
+
+def labelled_batches(reqs: DataFrame, windows: DataFrame, intervals: DataFrame) -> DataFrame:
     """Labelled, gap-free minute batches: one row per whole minute from the window's first whole
-    minute to the minute of its end, with counts, label, coverage flag and the window strings."""
+    minute to the minute of its end, with counts, label, coverage flag and the window strings.
+    ``reqs`` are requests with the ``batch_id`` they belong to."""
     valid = windows.where(F.col("start_ts") <= F.col("end_ts"))
-    reqs = batch_requests(requests, windows, manifest)
     sparse = minute_counts(per_client_counts(reqs, ["batch_id"]), ["batch_id"])
     grid = minute_grid(
         valid.select("batch_id", "site_id", "start_iso", "end_iso", "start_ts", "end_ts"),
@@ -130,11 +144,8 @@ def batch_completeness_audit(requests: DataFrame, windows: DataFrame, manifest:
 
     Requests are counted per file and second first, so a flood collapses before it meets the windows, and
     windows are found by site and hour."""
-    valid = windows.where(F.col("start_ts") <= F.col("end_ts")).select("batch_id", "site_id", "start_ts", "end_ts")
-    hours = valid.withColumn("hour", F.explode(hours_between(F.col("start_ts"), F.col("end_ts"))))
-    counted = requests.groupBy("site_id", "object_key", "ts").agg(F.count(F.lit(1)).alias("n"))
-    inside = counted.withColumn("hour", hour_floor(F.col("ts"))).join(hours, ["site_id", "hour"]).where(
-        F.col("ts").between(minute_ceil(F.col("start_ts")), F.col("end_ts")))
+    valid = windows.where(F.col("start_ts") <= F.col("end_ts")).select("batch_id", "site_id")
+    inside = window_requests(requests.groupBy("site_id", "object_key", "ts").agg(F.count(F.lit(1)).alias("n")), windows)
     minutes = inside.groupBy("batch_id", "object_key", minute_floor(F.col("ts")).alias("minute")).agg(F.sum("n").alias("n"))
     found = minutes.join(manifest.select("batch_id", "object_key", F.lit(True).alias("listed")), ["batch_id", "object_key"], "left")
     missed = F.col("listed").isNull()
@@ -147,6 +158,15 @@ def batch_completeness_audit(requests: DataFrame, windows: DataFrame, manifest:
         "missed_share", F.when(F.col("requests_total") > 0, F.col("requests_missed") / F.col("requests_total")).otherwise(0.0))
 
 
+def changed_minutes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The minutes of rebuilt batches whose request count changed, with their features before and after."""
+    old = before.select("batch_id", "ts_min_utc", F.col("rps").alias("rps_before"), F.col("cf_uniq_ip").alias("uniq_ip_before"),
+                        F.col("cnt_4xx").alias("cnt_4xx_before"), F.col("cnt_5xx").alias("cnt_5xx_before"))
+    return after.join(old, ["batch_id", "ts_min_utc"]).where(F.col("rps") != F.col("rps_before")).select(
+        "batch_id", "site_id", "ts_min_utc", "rps_before", "rps", "uniq_ip_before", "cf_uniq_ip",
+        "cnt_4xx_before", "cnt_4xx", "cnt_5xx_before", "cnt_5xx", "label")
+
+
 def rate_limit_slice(batches: DataFrame, windows: DataFrame, limit: int = 500) -> DataFrame:
     """Per batch: requests, minutes, attack minutes, and the rate rule's caught attack minutes
     and false alarms (``rps > limit``, strictly)."""

@@ -12,7 +12,7 @@ from ..operators import ratelimit as R
 from ..operators import slo as SLO
 from ..operators import traffic as T
 from ..operators.traffic import day_bounds
-from ..session import new_run_dir, read_table
+from ..session import materialize, new_run_dir, read_table
 from ..sources import access_log as A
 from ..sources import sinks
 from ..sources.tables import (
@@ -153,6 +153,31 @@ def batch_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.batch_completeness_audit(requests_of(spark, data_dir), windows_of(spark, data_dir), manifest)
 
 
+def late_log_backfill(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """batch_windows, log_objects, log_lines, label_intervals -> every minute whose features changed when published
+    batches got the requests of late and misfiled log files.
+
+    ``published``: folder that ``log_batch_build`` wrote; by default it first writes a fresh one. Only batches with
+    fewer requests than the logs hold for them are rebuilt and replaced, so a second run rewrites nothing."""
+    if published is None:
+        published = new_run_dir(spark, "log_batch_build")
+        log_batch_build(spark, data_dir, published)
+    windows, requests, run = windows_of(spark, data_dir), requests_of(spark, data_dir), new_run_dir(spark, "backfill")
+    schema = B.labelled_batches(B.window_requests(requests, windows), windows, intervals_of(spark, data_dir)).schema
+    before = spark.read.schema(schema).parquet(f"{published}/batches")
+    held = before.groupBy("batch_id").agg(F.sum("rps").alias("held"))
+    per_second = requests.groupBy("site_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    logged = B.window_requests(per_second, windows).groupBy("batch_id").agg(F.sum("n").alias("logged"))
+    incomplete = materialize(logged.join(held, "batch_id").where(F.col("logged") > F.col("held")).select("batch_id"))
+    due = windows.join(incomplete, "batch_id", "left_semi")
+    sinks.write_table(B.labelled_batches(B.window_requests(requests, due), due, intervals_of(spark, data_dir)), f"{run}/rebuilt")
+    rebuilt = spark.read.schema(schema).parquet(f"{run}/rebuilt")
+    changed = B.changed_minutes(before, rebuilt)
+    sinks.write_table(changed, f"{run}/changed")
+    sinks.publish_batches(rebuilt, f"{published}/batches")
+    return spark.read.schema(changed.schema).parquet(f"{run}/changed")
+
+
 def waf_attack_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """waf_events, label_intervals -> how much of each attack the firewall blocked, and how soon."""
     return W.waf_attack_response(read_table(spark, data_dir, "waf_events"), intervals_of(spark, data_dir))
@@ -201,6 +226,11 @@ def ip_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ip_rate_limit(requests_of(spark, data_dir))
 
 
+def firewall_limit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_lines, label_intervals -> per site, the lowest client limit that spares quiet traffic and what it stops."""
+    return R.firewall_limit_calibration(requests_of(spark, data_dir), intervals_of(spark, data_dir))
+
+
 def attack_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """label_intervals, log_lines -> top ten clients of each labelled attack interval."""
     return R.attack_source_ips(requests_of(spark, data_dir), intervals_of(spark, data_dir))
