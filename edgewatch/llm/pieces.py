@@ -135,6 +135,20 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
     return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
 
+def piece_round_trip(text: Column, model: str | None = None) -> Column:
+    """Struct of each text's ``ids``, as ``piece_ids`` gives them, and the ``text`` that they decode to. One Python
+    worker a task does both, which takes less memory than two columns in a row."""
+    shared = _shared(model)
+
+    def run(texts: pa.Array) -> pa.Array:
+        encode, decode = piece_encoder(shared.value).encode, piece_encoder(shared.value).processor.decode
+        ids = pa.array((encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+        again = pa.array((decode(np.frombuffer(i.as_buffer(), "<u4").tolist()) for i in ids), pa.string(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, again], ["ids", "text"])
+
+    return F.arrow_udf(run, "struct<ids: binary, text: string>").asNondeterministic()(text)
+
+
 def piece_text(ids: Column, model: str | None = None) -> Column:
     """The text that ids stand for; null stays null. Begin and end marks give nothing. It differs from the text
     that was encoded only where the model's own clean-up changes texts."""

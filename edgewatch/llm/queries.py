@@ -12,7 +12,7 @@ from .infill import fill_in_middle, restored
 from .language import fit_languages, language
 from .licenses import license_places
 from .packing import pack
-from .pieces import piece_ids, piece_text
+from .pieces import piece_round_trip
 from .repeats import repeated_passages
 from .secrets import secret_spans
 from .simhash import near_groups
@@ -117,6 +117,6 @@ def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, with their number, and the text decoded from them."""
-    ids = read_table(spark, data_dir, "documents").select("doc_id", piece_ids(F.col("text")).alias("ids"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), sha256_hex(F.col("ids")).alias("ids_sha256"),
-                      sha256_hex(piece_text(F.col("ids"))).alias("decoded_sha256"))
+    made = read_table(spark, data_dir, "documents").select("doc_id", piece_round_trip(F.col("text")).alias("made"))
+    return made.select("doc_id", (F.length("made.ids") / 4).cast("long").alias("n_tokens"), F.sha2("made.ids", 256).alias("ids_sha256"),
+                       _sha256(F.col("made.text")).alias("decoded_sha256"))

@@ -65,6 +65,8 @@ def test_piece_ids_are_the_librarys(spark, library):
     for row in rows.collect():
         assert row["got"] == encoded(library, row["text"] or "")
         assert row["again"] == library.decode(np.frombuffer(row["got"], "<u4").tolist())
+    both = table.select("text", pieces.piece_round_trip(F.col("text")).alias("made")).select("text", "made.*")
+    assert [tuple(r) for r in both.toDF("text", "got", "again").collect()] == [tuple(r) for r in rows.collect()]
     assert table.limit(0).select(pieces.piece_ids(F.col("text"))).count() == 0
     assert spark.sql("select cast(null as binary) ids").select(pieces.piece_text(F.col("ids")).alias("t")).first()["t"] is None
 
