@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import datasets as D
 from ..operators import evaluation as E
+from ..operators import forests as FO
 from ..operators import models as M
 from ..operators import store as S
 from ..operators import timeline as TL
@@ -148,19 +149,34 @@ def rf_fit(spark: SparkSession, data_dir: str, num_trees: int = 300) -> DataFram
     """One class-balanced forest of ``num_trees`` trees (seed 42) per experiment's TRAIN rows.
     Returns a summary per experiment: trees, nodes, depth and feature importances."""
     train = _train(splits_of(spark, data_dir))
-    rows = M.fit_forests(train, SERVING_MODEL_FEATURES, _forest_summary, num_trees, store=forest_store(spark))
-    return spark.createDataFrame(
-        list(rows.values()), "experiment_id long, num_trees int, total_nodes int, max_depth int, importances map<string,double>"
-    )
+    large = FO.large_experiments(train)
+    of_large = F.col("experiment_id").isin(large)
+    forests = FO.fit_table(train.where(~of_large), SERVING_MODEL_FEATURES, forest_store(spark), num_trees)
+    summary = forests.select("experiment_id", "num_trees", F.size("feature").alias("total_nodes"), "max_depth", F.map_from_arrays(
+        F.array(*map(F.lit, SERVING_MODEL_FEATURES)), "importances").alias("importances"))
+    if not large:
+        return summary
+    rows = M.fit_forests(train.where(of_large), SERVING_MODEL_FEATURES, _forest_summary, num_trees, store=forest_store(spark))
+    return summary.unionByName(spark.createDataFrame(
+        list(rows.values()), "experiment_id long, num_trees int, total_nodes int, max_depth int, importances map<string,double>"))
 
 
 def scored_and_saved(dataset: DataFrame, rows: DataFrame, bundle: str | None = None, num_trees: int = 300) -> DataFrame:
     """``rows`` with the ``score`` of their experiment's forest, fitted on the TRAIN rows of ``dataset``.
-    Each forest is also saved in ``bundle``, if one is named."""
-    scores = M.ForestScores(rows, SERVING_MODEL_FEATURES)
-    M.fit_forests(_train(dataset), SERVING_MODEL_FEATURES, scores.add, num_trees, store=forest_store(rows.sparkSession),
+    The forests are also saved in ``bundle``, if one is named: as one table, and each large experiment's on its own."""
+    train, store = _train(dataset), forest_store(rows.sparkSession)
+    large = FO.large_experiments(train)
+    of_large = F.col("experiment_id").isin(large)
+    forests = FO.fit_table(train.where(~of_large), SERVING_MODEL_FEATURES, store, num_trees)
+    if bundle:
+        forests = rows.sparkSession.read.parquet(sinks.write_table(forests, f"{bundle}/forests"))
+    scored = FO.score_table(rows.where(~of_large), forests, SERVING_MODEL_FEATURES)
+    if not large:
+        return scored
+    scores = M.ForestScores(rows.where(of_large), SERVING_MODEL_FEATURES)
+    M.fit_forests(train.where(of_large), SERVING_MODEL_FEATURES, scores.add, num_trees, store=store,
                   copy_to=partial(forest_path, bundle) if bundle else None)
-    return scores.table()
+    return scored.unionByName(scores.table())
 
 
 def rf_detector_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_trees: int = 300) -> DataFrame:
@@ -210,15 +226,22 @@ def describe_bundle(bundle: str, metrics: DataFrame) -> None:
     meta = metrics.groupBy("experiment_id").agg(
         F.to_json(F.collect_list(F.struct(*[c for c in metrics.columns if c != "experiment_id"]))).alias("metrics")
     ).withColumn("features", F.lit(",".join(SERVING_MODEL_FEATURES)))
-    meta.write.mode("overwrite").partitionBy("experiment_id").json(f"{bundle}/meta")
+    meta.write.mode("overwrite").json(f"{bundle}/meta")
 
 
 def score_with_bundle(rows: DataFrame, bundle: str, experiment_ids: Iterable[int]) -> DataFrame:
-    """``rows`` with the ``score`` of their experiment's saved forest. Up to four are loaded at a time."""
-    scores = M.ForestScores(rows, SERVING_MODEL_FEATURES)
+    """``rows`` with the ``score`` of their experiment's saved forest. Of those saved on their own, up to four are
+    loaded at a time."""
+    forests, wanted = rows.sparkSession.read.parquet(f"{bundle}/forests"), set(experiment_ids)
+    large = wanted - {r.experiment_id for r in forests.select("experiment_id").collect()}
+    of_large = F.col("experiment_id").isin(large)
+    scored = FO.score_table(rows.where(~of_large), forests, SERVING_MODEL_FEATURES)
+    if not large:
+        return scored
+    scores = M.ForestScores(rows.where(of_large), SERVING_MODEL_FEATURES)
     with cf.ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda e: scores.add(e, RandomForestClassificationModel.load(forest_path(bundle, e))), experiment_ids))
-    return scores.table()
+        list(pool.map(lambda e: scores.add(e, RandomForestClassificationModel.load(forest_path(bundle, e))), large))
+    return scored.unionByName(scores.table())
 
 
 def _alarm_thresholds(dataset: DataFrame, rf_scores: DataFrame, lr_scores: DataFrame) -> DataFrame:

@@ -43,11 +43,16 @@ def latest_version(spark, table_dir: str) -> int | None:
     return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()), default=None)
 
 
-def finished_folder(spark, pattern: str) -> str | None:
-    """A folder that ``pattern`` matches and whose write has finished; None if there is none."""
+def finished_folders(spark, pattern: str) -> list[str]:
+    """The folders that ``pattern`` matches and whose write has finished."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return found[0].getPath().getParent().toString() if found else None
+    return [f.getPath().getParent().toString() for f in found or ()]
+
+
+def finished_folder(spark, pattern: str) -> str | None:
+    """A folder that ``pattern`` matches and whose write has finished; None if there is none."""
+    return next(iter(finished_folders(spark, pattern)), None)
 
 
 def copy_folder(spark, source: str, target: str) -> None:
