@@ -3,6 +3,8 @@ evaluation of the error-score and rate detectors."""
 
 from __future__ import annotations
 
+import concurrent.futures as cf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,10 +128,10 @@ def training_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | No
     dataset = D.training_dataset(store)
     sinks.write_table(dataset, f"{out}/_splits")
     written = spark.read.parquet(f"{out}/_splits")
-    D.dataset_all(store).write.mode("overwrite").partitionBy("experiment_id").parquet(f"{out}/dataset_all")
-    for split in ("TRAIN", "VAL", "TEST"):
-        (written.where(F.col("split") == split).drop("split").write.mode("overwrite")
-         .partitionBy("experiment_id").parquet(f"{out}/split_{split.lower()}"))
+    tables = {"dataset_all": D.dataset_all(store)} | {
+        f"split_{split.lower()}": written.where(F.col("split") == split).drop("split") for split in ("TRAIN", "VAL", "TEST")}
+    with cf.ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda name: sinks.write_by_experiment(tables[name], f"{out}/{name}"), tables))
     sinks.write_table(D.split_stats(store, written), f"{out}/split_stats")
     return written
 

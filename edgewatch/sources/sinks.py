@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def publish_batches(batches: DataFrame, prefix: str) -> str:
@@ -25,6 +26,18 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_by_experiment(df: DataFrame, path: str, most_rows: int = 1_000_000) -> str:
+    """Write ``df`` partitioned by ``experiment_id``. An experiment's rows are brought together first, so that its folder
+    gets one file for each ``most_rows`` rows and not one from every task. Creating small files takes longer
+    than filling them, so the number of tasks doesn't shrink with the data."""
+    pieces = df.groupBy("experiment_id").agg(F.ceil(F.count(F.lit(1)) / most_rows).alias("_pieces"))
+    piece = F.pmod(F.xxhash64(*df.columns), "_pieces")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.join(pieces, "experiment_id", "left").repartition(tasks, "experiment_id", piece)
+    dealt.select(*df.columns).write.mode("overwrite").partitionBy("experiment_id").parquet(path)
+    return path
+
+
 def write_report_csv(df: DataFrame, path: str) -> str:
     """A metrics table as CSV with a header (one small file: reports are one row per group)."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
