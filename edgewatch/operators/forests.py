@@ -30,6 +30,10 @@ BINS, MAX_DEPTH = 64, 30
 #: ``child``; higher ones go to the node after it.
 FOREST_SCHEMA = ("experiment_id long, contents string, num_trees int, max_depth int, importances array<double>, "
                  "roots array<int>, feature array<int>, value array<double>, child array<int>")
+ARROW_SCHEMA = pa.schema([
+    ("experiment_id", pa.int64()), ("contents", pa.string()), ("num_trees", pa.int32()), ("max_depth", pa.int32()),
+    ("importances", pa.list_(pa.float64())), ("roots", pa.list_(pa.int32())), ("feature", pa.list_(pa.int32())),
+    ("value", pa.list_(pa.float64())), ("child", pa.list_(pa.int32()))])
 
 
 def cut_points(x: np.ndarray) -> np.ndarray:
@@ -135,9 +139,8 @@ def fit_table(train: DataFrame, features: Sequence[str], store: str, num_trees:
 
     def grow(rows: pa.Table) -> pa.Table:
         forest = grow_forest(matrix(rows, features), rows["label"].to_numpy(), rows["weight"].to_numpy(), num_trees, seed)
-        return pa.table({k: [rows[k][0].as_py()] for k in keys} | {k: [v] for k, v in forest.items()}).cast(columns)
+        return pa.table({k: [rows[k][0].as_py()] for k in keys} | {k: [v] for k, v in forest.items()}).cast(ARROW_SCHEMA)
 
-    columns = spark_arrow_schema()
     if count := missing.count():
         # Fitting takes long for few bytes, so the number of tasks follows the number of forests.
         tasks = min(count, max(4 * spark.sparkContext.defaultParallelism, count // 50))
@@ -148,13 +151,6 @@ def fit_table(train: DataFrame, features: Sequence[str], store: str, num_trees:
     return kept().join(wanted, keys, "left_semi").dropDuplicates(keys)
 
 
-def spark_arrow_schema() -> pa.Schema:
-    """``FOREST_SCHEMA`` for Arrow."""
-    return pa.schema([("experiment_id", pa.int64()), ("contents", pa.string()), ("num_trees", pa.int32()), ("max_depth", pa.int32()),
-                      ("importances", pa.list_(pa.float64())), ("roots", pa.list_(pa.int32())), ("feature", pa.list_(pa.int32())),
-                      ("value", pa.list_(pa.float64())), ("child", pa.list_(pa.int32()))])
-
-
 def score_table(rows: DataFrame, forests: DataFrame, features: Sequence[str]) -> DataFrame:
     """``rows`` with the ``score`` of their experiment's forest; those of experiments without one are left out.
 
