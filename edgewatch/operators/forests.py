@@ -46,7 +46,8 @@ def cut_points(x: np.ndarray) -> np.ndarray:
 
 def purity(weights: np.ndarray) -> np.ndarray:
     """Weight times (1 - Gini impurity), from the weights of both classes on the last axis."""
-    return (weights**2).sum(-1) / np.maximum(weights.sum(-1), 1e-300)
+    quiet, attack = weights[..., 0], weights[..., 1]  # numpy's sum is slow over an axis of two
+    return (quiet**2 + attack**2) / np.maximum(quiet + attack, 1e-300)
 
 
 def grow_trees(bins: np.ndarray, cuts: np.ndarray, label: np.ndarray, weight: np.ndarray, trees: int, rng: np.random.Generator):

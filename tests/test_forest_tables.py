@@ -1,5 +1,7 @@
 """Forests of many experiments: fitted together in tasks, not by a Spark job for each."""
 
+from timeit import repeat
+
 import numpy as np
 import pytest
 
@@ -72,3 +74,11 @@ def test_forest_of_noise_fits_its_own_rows():
     forest = FO.grow_forest(x, label, np.ones(60), 50, 42)
     share = FO.attack_share(x, *(np.array(forest[c]) for c in ("roots", "feature", "value", "child")))
     assert ((share > 0.5) == (label == 1)).all() and forest["max_depth"] > 3
+
+
+def test_purity_is_exact_and_quick():
+    """Most of a fit goes into it, so it has to be quicker than numpy's sums over the short class axis, of which the plain formula has two."""
+    weights = np.random.default_rng(1).uniform(0, 9, (2000, 3, 64, 2))
+    assert (FO.purity(weights) == (weights**2).sum(-1) / weights.sum(-1)).all() and FO.purity(np.zeros((1, 2))) == 0
+    quickest = lambda run: min(repeat(run, number=1, repeat=9))
+    assert quickest(lambda: FO.purity(weights)) < 2.2 * quickest(lambda: weights.sum(-1))
