@@ -50,13 +50,16 @@ def purity(weights: np.ndarray) -> np.ndarray:
     return (quiet**2 + attack**2) / np.maximum(quiet + attack, 1e-300)
 
 
-def grow_trees(bins: np.ndarray, cuts: np.ndarray, label: np.ndarray, weight: np.ndarray, trees: int, rng: np.random.Generator):
+def grow_trees(bins: np.ndarray, cuts: np.ndarray, label: np.ndarray, weight: np.ndarray, trees: int, rng: np.random.Generator,
+               drawn: np.ndarray | None = None, depth: int = 0):
     """Grows ``trees`` trees together. Returns their nodes (feature, value, child), the roots first, each tree's
-    feature importances, and the depth of the deepest."""
+    feature importances, and the depth of the deepest. ``drawn`` says how often each tree has each row, if that is
+    known already; ``depth`` is that of the roots, if they are nodes of larger trees."""
     n_features, n_bins = bins.shape[1], cuts.shape[1] + 1
     tried = int(np.ceil(np.sqrt(n_features)))
-    drawn = rng.poisson(1.0, (trees, len(bins)))
-    drawn[drawn.sum(1) == 0, 0] = 1
+    if drawn is None:
+        drawn = rng.poisson(1.0, (trees, len(bins)))
+        drawn[drawn.sum(1) == 0, 0] = 1
     node, row = np.nonzero(drawn)
     w, tree, start, levels = drawn[node, row] * weight[row], np.arange(trees), 0, []
     importances = np.zeros((trees, n_features))
@@ -71,7 +74,7 @@ def grow_trees(bins: np.ndarray, cuts: np.ndarray, label: np.ndarray, weight: np
         best = gains.argmax(1)
         gain, (which, cut) = gains[nodes, best], np.divmod(best, n_bins)
         feature, total = picked[nodes, which], total[:, 0, 0]
-        split = (gain > 1e-9 * total.sum(1)) & (len(levels) < MAX_DEPTH)
+        split = (gain > 1e-9 * total.sum(1)) & (depth + len(levels) < MAX_DEPTH)
         rank, start = np.cumsum(split) - 1, start + len(tree)
         levels.append((np.where(split, feature, -1), np.where(split, cuts[feature, np.minimum(cut, n_bins - 2)], total[:, 1] / total.sum(1)),
                        np.where(split, start + 2 * rank, -1)))

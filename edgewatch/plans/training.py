@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ..operators import forests as FO
 from ..operators import models as M
 from ..operators import store as S
 from ..operators import timeline as TL
+from ..operators.shared_forest import SharedForest, fit_shared
 from ..session import materialize, new_run_dir, read_table, shared_root
 from ..sources import sinks
 
@@ -339,15 +341,9 @@ def load_logistic(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/logistic").select("experiment_id", "c", "term", "coef")
 
 
-def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300):
+def serving_model(spark: SparkSession, data_dir: str, num_trees: int = 300) -> SharedForest:
     """A forest fitted on the TRAIN rows of every experiment together, for scoring new minutes."""
-    dataset = splits_of(spark, data_dir)
-    train = M.with_weights(_train(dataset).withColumn("experiment_id", F.lit(0).cast("bigint")))
-    data = M.assemble(train, SERVING_MODEL_FEATURES).withColumn("label", M.binary_label()).persist()
-    try:
-        return M.forest_estimator(num_trees).fit(M.dealt(data))
-    finally:
-        data.unpersist()
+    return fit_shared(_train(splits_of(spark, data_dir)), SERVING_MODEL_FEATURES, num_trees)
 
 
 def publish_detector(spark: SparkSession, data_dir: str, folder: str, num_trees: int = 300) -> None:
@@ -382,6 +378,6 @@ def latest_decision(spark: SparkSession, data_dir: str, detectors: str | None =
     ``detectors``: folder it was published in, by default the one for these tables."""
     path, features = newest_detector(spark, detectors or detector_folder(spark, data_dir))
     latest = S.latest_minute(read_table(spark, data_dir, "feature_store"))
-    scored = RandomForestClassificationModel.load(path).transform(M.assemble(latest, features))
+    scored = DefaultParamsReader.loadParamsInstance(path, spark).transform(M.assemble(latest, features))
     p = vector_to_array("probability")[1]
     return scored.select("site_id", "batch_key", "ts_min_utc", p.alias("p_attack"), S.decision_of(p).alias("decision"))
